@@ -68,3 +68,178 @@ TOP_PRODUCT_CATEGORIES_SQL = CURATED_CTES + (
     "CAST(sum(TRY_CAST(salesamt_pstded AS DECIMAL(28,6))) AS DOUBLE) AS salesamt_pstded "
     "FROM curated GROUP BY 1, 2 ORDER BY 3 DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST LIMIT 10"
 )
+
+# Date readings and NULL/NaN-skipping sums used by the report statements.
+_ORDER_DAY = (
+    "(CASE WHEN regexp_full_match(Orderdate, '\\d{1,2}/\\d{1,2}/\\d{4}') "
+    "THEN CAST(TRY_STRPTIME(Orderdate, '%m/%d/%Y') AS DATE) END)"
+)
+
+
+def _hyphen_day(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}') "
+        f"THEN CAST(TRY_STRPTIME({c}, '%m-%d-%Y') AS DATE) END)"
+    )
+
+
+def _nsum(expr: str) -> str:
+    return f"sum(CASE WHEN NOT isnan({expr}) THEN {expr} END)"
+
+
+_DAYS = (
+    f"days AS (SELECT *, {_ORDER_DAY} AS order_day, {_hyphen_day('Duedate')} AS due_day, "
+    f"{_hyphen_day('Shipdate')} AS ship_day FROM curated) "
+)
+
+DEDUCTIONS_BY_CATEGORY_SQL = CURATED_CTES + (
+    ", agg AS (SELECT Category, "
+    + _nsum("SalesAmount") + " AS gross, "
+    + _nsum(_dec("TaxAmount")) + " AS tax, "
+    + _nsum(_dec("Freight")) + " AS freight, "
+    + _nsum(_dec("DiscountAmount")) + " AS discount, "
+    + _nsum("salesamt_pstded") + " AS net FROM curated GROUP BY Category) "
+    "SELECT *, CASE WHEN gross <> 0 THEN tax / gross END AS tax_rate, "
+    "CASE WHEN gross <> 0 THEN freight / gross END AS freight_rate, "
+    "CASE WHEN gross <> 0 THEN discount / gross END AS discount_rate FROM agg"
+)
+
+RETURNS_BY_PRODUCT_SQL = CURATED_CTES + (
+    "SELECT ProductName, count(*) AS return_lines, sum(-CAST(OrderQuantity AS BIGINT)) AS returned_units, "
+    + _nsum("SalesAmount") + " AS returned_gross FROM curated WHERE OrderQuantity < 0 GROUP BY ProductName"
+)
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = CURATED_CTES + (
+    "SELECT ProductName, sum(CAST(OrderQuantity AS BIGINT)) AS units, count(*) AS lines FROM curated "
+    "GROUP BY 1 ORDER BY units DESC NULLS LAST, ProductName NULLS LAST LIMIT 10"
+)
+
+PRODUCT_PRICE_HISTORY_SQL = CURATED_CTES + (
+    ", p AS (SELECT ProductName, " + _dec("UnitPrice") + " AS unit_price, " + _ORDER_DAY + " AS d FROM curated) "
+    "SELECT ProductName, unit_price, min(d) AS first_day, max(d) AS last_day, count(*) AS lines FROM p "
+    "WHERE ProductName IS NOT NULL AND unit_price IS NOT NULL AND NOT isnan(unit_price) GROUP BY 1, 2"
+)
+
+PRODUCT_FIRST_LAST_ORDER_SQL = CURATED_CTES + (
+    "SELECT ProductName, min(" + _ORDER_DAY + ") AS first_day, max(" + _ORDER_DAY + ") AS last_day, "
+    "count(DISTINCT OrderNumber) AS orders, count(*) AS lines FROM curated GROUP BY 1"
+)
+
+MONTHLY_ACTIVE_PRODUCTS_SQL = CURATED_CTES + (
+    ", r AS (SELECT DISTINCT ProductName, date_trunc('month', " + _ORDER_DAY + ")::DATE AS month FROM curated), "
+    "k AS (SELECT * FROM r WHERE ProductName IS NOT NULL AND month IS NOT NULL), "
+    "f AS (SELECT ProductName, min(month) AS month FROM k GROUP BY 1) "
+    "SELECT k.month, count(*) AS products, "
+    "(SELECT count(*) FROM f WHERE f.month = k.month) AS new_products FROM k GROUP BY k.month"
+)
+
+CATEGORY_PRODUCT_ROLLUP_SQL = CURATED_CTES + (
+    "SELECT CASE grouping(Category, ProductName) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END::INTEGER AS level, "
+    "Category, ProductName, count(*) AS lines, " + _nsum("salesamt_pstded") + " AS net "
+    "FROM curated GROUP BY ROLLUP (Category, ProductName)"
+)
+
+CATEGORY_YEAR_CUBE_SQL = CURATED_CTES + (
+    ", y AS (SELECT Category, year(" + _ORDER_DAY + ") AS year, salesamt_pstded FROM curated) "
+    "SELECT grouping(Category, year)::INTEGER AS gid, Category, year::INTEGER AS year, count(*) AS lines, "
+    + _nsum("salesamt_pstded") + " AS net FROM y WHERE year IS NOT NULL GROUP BY CUBE (Category, year)"
+)
+
+CATEGORY_YEAR_PIVOT_SQL = CURATED_CTES + (
+    ", y AS (SELECT Category, year(" + _ORDER_DAY + ") AS year, salesamt_pstded AS n FROM curated) "
+    "SELECT Category, "
+    + ", ".join(
+        f"sum(CASE WHEN year = {y} AND NOT isnan(n) THEN n END) AS net_{y}" for y in range(2019, 2024)
+    )
+    + " FROM y WHERE year IS NOT NULL GROUP BY Category"
+)
+
+SHIP_DELAY_STATS_SQL = CURATED_CTES + ", " + _DAYS + (
+    "SELECT Category, count(*) FILTER (WHERE ship_day IS NOT NULL AND order_day IS NOT NULL) AS shipped, "
+    "avg(ship_day - order_day) AS avg_days, max(ship_day - order_day)::INTEGER AS max_days, "
+    "count(*) FILTER (WHERE ship_day > due_day) AS late, "
+    "count(*) FILTER (WHERE ship_day > due_day) / NULLIF(count(*) FILTER "
+    "(WHERE ship_day IS NOT NULL AND due_day IS NOT NULL), 0) AS late_share FROM days GROUP BY Category"
+)
+
+LATE_SHIPMENTS_SQL = CURATED_CTES + ", " + _DAYS + (
+    "SELECT OrderNumber, ProductName, Category, order_day, due_day, ship_day, "
+    "(ship_day - due_day)::INTEGER AS days_late FROM days WHERE ship_day > due_day"
+)
+
+UNSHIPPED_LINES_SQL = CURATED_CTES + (
+    "SELECT Category, count(*) FILTER (WHERE Shipdate IS NULL) AS unshipped, "
+    "count(*) FILTER (WHERE Shipdate IS NOT NULL AND " + _hyphen_day("Shipdate") + " IS NULL) AS bad_ship_date, "
+    "coalesce(sum(CASE WHEN Shipdate IS NULL AND NOT isnan(SalesAmount) THEN SalesAmount END), 0) "
+    "AS unshipped_gross FROM curated GROUP BY Category"
+)
+
+NEGATIVE_NET_LINES_SQL = CURATED_CTES + (
+    "SELECT * FROM curated WHERE salesamt_pstded < 0 AND NOT isnan(salesamt_pstded)"
+)
+
+_ORDER_TOTALS = (
+    "totals AS (SELECT OrderNumber, count(*) AS lines, coalesce(sum(CAST(OrderQuantity AS BIGINT)), 0) AS quantity, "
+    + _nsum("SalesAmount") + " AS gross, " + _nsum("salesamt_pstded") + " AS net, "
+    "count(DISTINCT ProductName) AS products, min(" + _ORDER_DAY + ") AS order_day FROM curated GROUP BY 1) "
+)
+
+ORDER_TOTALS_SQL = CURATED_CTES + ", " + _ORDER_TOTALS + "SELECT * FROM totals"
+
+ORDER_SIZE_HISTOGRAM_SQL = CURATED_CTES + ", " + _ORDER_TOTALS + (
+    "SELECT lines, count(*) AS orders, " + _nsum("net") + " AS net FROM totals "
+    "WHERE OrderNumber IS NOT NULL GROUP BY lines"
+)
+
+_MONTHLY = (
+    "monthly AS (SELECT Category, date_trunc('month', " + _ORDER_DAY + ")::DATE AS month, count(*) AS lines, "
+    "coalesce(sum(CAST(OrderQuantity AS BIGINT)), 0) AS quantity, "
+    + _nsum("SalesAmount") + " AS gross, " + _nsum("salesamt_pstded") + " AS net FROM curated GROUP BY 1, 2) "
+)
+
+NET_SALES_BY_CATEGORY_MONTH_SQL = CURATED_CTES + ", " + _MONTHLY + "SELECT * FROM monthly"
+
+DAILY_NET_SALES_SQL = CURATED_CTES + (
+    ", d AS (SELECT *, " + _ORDER_DAY + " AS order_day FROM curated) "
+    "SELECT order_day, count(*) AS lines, count(DISTINCT OrderNumber) AS orders, "
+    + _nsum("SalesAmount") + " AS gross, " + _nsum("salesamt_pstded") + " AS net "
+    "FROM d WHERE order_day IS NOT NULL GROUP BY 1"
+)
+
+RUNNING_NET_SALES_BY_MONTH_SQL = CURATED_CTES + ", " + _MONTHLY + (
+    "SELECT Category, month, net, "
+    "sum(net) OVER (PARTITION BY Category ORDER BY month ROWS UNBOUNDED PRECEDING) AS running_net, "
+    "sum(net) OVER (PARTITION BY Category, year(month) ORDER BY month ROWS UNBOUNDED PRECEDING) AS ytd_net "
+    "FROM monthly WHERE month IS NOT NULL"
+)
+
+YOY_CATEGORY_GROWTH_SQL = CURATED_CTES + (
+    ", y AS (SELECT Category, year(" + _ORDER_DAY + ")::INTEGER AS year, "
+    + _nsum("salesamt_pstded") + " AS net FROM curated WHERE " + _ORDER_DAY + " IS NOT NULL GROUP BY 1, 2) "
+    "SELECT a.Category, a.year, a.net, b.net AS prior_net, "
+    "CASE WHEN b.net <> 0 THEN (a.net - b.net) / abs(b.net) END AS growth "
+    "FROM y a LEFT JOIN y b ON a.Category IS NOT DISTINCT FROM b.Category AND b.year = a.year - 1"
+)
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = CURATED_CTES + (
+    ", g AS (SELECT Category, ProductName, " + _nsum("salesamt_pstded") + " AS net FROM curated GROUP BY 1, 2), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY Category ORDER BY net DESC NULLS LAST, "
+    "ProductName ASC NULLS LAST)::INTEGER AS rank FROM g) "
+    "SELECT Category, rank, ProductName, net FROM r WHERE rank <= 3"
+)
+
+PRODUCT_SALES_SHARE_SQL = CURATED_CTES + (
+    ", t AS (SELECT " + _nsum("salesamt_pstded") + " AS total FROM curated), "
+    "g AS (SELECT ProductName, count(*) AS lines, " + _nsum("salesamt_pstded") + " AS net FROM curated GROUP BY 1) "
+    "SELECT ProductName, lines, net, CASE WHEN total <> 0 THEN net / total END AS share FROM g, t"
+)
+
+PARETO_PRODUCT_CLASSES_SQL = CURATED_CTES + (
+    ", g AS (SELECT ProductName, " + _nsum("salesamt_pstded") + " AS net FROM curated GROUP BY 1), "
+    "p AS (SELECT * FROM g WHERE net > 0), "
+    "c AS (SELECT *, sum(net) OVER (ORDER BY net DESC, ProductName ASC NULLS LAST ROWS UNBOUNDED PRECEDING) AS cum, "
+    "sum(net) OVER () AS total FROM p) "
+    "SELECT ProductName, net, cum / total AS cumulative_share, "
+    "CASE WHEN (cum - net) / total < 0.80 THEN 'A' WHEN (cum - net) / total < 0.95 THEN 'B' ELSE 'C' END AS class "
+    "FROM c"
+)

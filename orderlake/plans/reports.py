@@ -9,6 +9,7 @@ scan, except below the whole-row deduplication, which needs every column.
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import cleanse as _cleanse
+from orderlake.operators import analytics
 from orderlake.operators import curate as _curate
 from orderlake.sources.tables import read_order_lines
 
@@ -31,3 +32,47 @@ def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten product and category pairs with the highest net sales."""
     return _curate.top_product_categories(curated_from(spark, source_dir))
+
+
+# Sales reports over the curated layer.
+
+
+def _curated_report(op):
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        return op(curated_from(spark, source_dir))
+
+    run.__doc__ = op.__doc__
+    run.__name__ = op.__name__
+    return run
+
+
+deductions_by_category = _curated_report(analytics.deductions_by_category)
+returns_by_product = _curated_report(analytics.returns_by_product)
+top_products_by_quantity = _curated_report(analytics.top_products_by_quantity)
+product_price_history = _curated_report(analytics.product_price_history)
+product_first_last_order = _curated_report(analytics.product_first_last_order)
+monthly_active_products = _curated_report(analytics.monthly_active_products)
+category_product_rollup = _curated_report(analytics.category_product_rollup)
+category_year_cube = _curated_report(analytics.category_year_cube)
+category_year_pivot = _curated_report(analytics.category_year_pivot)
+ship_delay_stats = _curated_report(analytics.ship_delay_stats)
+late_shipments = _curated_report(analytics.late_shipments)
+unshipped_lines = _curated_report(analytics.unshipped_lines)
+negative_net_lines = _curated_report(analytics.negative_net_lines)
+order_totals = _curated_report(analytics.order_totals)
+net_sales_by_category_month = _curated_report(analytics.net_sales_by_category_month)
+daily_net_sales = _curated_report(analytics.daily_net_sales)
+yoy_category_growth = _curated_report(analytics.yoy_category_growth)
+top_products_per_category = _curated_report(analytics.top_products_per_category)
+product_sales_share = _curated_report(analytics.product_sales_share)
+pareto_product_classes = _curated_report(analytics.pareto_product_classes)
+
+
+def order_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders counted by their number of lines, with those orders' net."""
+    return analytics.order_size_histogram(analytics.order_totals(curated_from(spark, source_dir)))
+
+
+def running_net_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative and year-to-date net per category, month by month."""
+    return analytics.running_net_sales_by_month(analytics.net_sales_by_category_month(curated_from(spark, source_dir)))
