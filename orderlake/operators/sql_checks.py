@@ -243,3 +243,132 @@ PARETO_PRODUCT_CLASSES_SQL = CURATED_CTES + (
     "CASE WHEN (cum - net) / total < 0.80 THEN 'A' WHEN (cum - net) / total < 0.95 THEN 'B' ELSE 'C' END AS class "
     "FROM c"
 )
+
+
+def _tr(c: str) -> str:
+    return f"trim(\"{c}\", {_WS})"
+
+
+def _form(c: str) -> str:
+    t = _tr(c)
+    if c == "OrderNumber":
+        return f"regexp_full_match({t}, 'SO\\d+')"
+    if c == "Category":
+        return f"{t} IN ('Clothing', 'Accessories', 'Bikes', 'Components')"
+    if c == "ProductName":
+        return "true"
+    if c == "Orderdate":
+        return (
+            f"(regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
+            f"AND TRY_STRPTIME({t}, '%m/%d/%Y') IS NOT NULL)"
+        )
+    if c in ("Duedate", "Shipdate"):
+        return (
+            f"(regexp_full_match({t}, '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}') "
+            f"AND TRY_STRPTIME({t}, '%m-%d-%Y') IS NOT NULL)"
+        )
+    if c == "OrderQuantity":
+        return f"(regexp_full_match({t}, '-?\\d+') AND TRY_CAST({t} AS INTEGER) IS NOT NULL)"
+    return f"regexp_full_match({t}, '-?\\d+(\\.\\d+)?')"
+
+
+def _missing(c: str) -> str:
+    return f"(\"{c}\" IS NULL OR {_tr(c)} = '')"
+
+
+def _malformed(c: str) -> str:
+    return f"(\"{c}\" IS NOT NULL AND {_tr(c)} <> '' AND NOT {_form(c)})"
+
+
+ORDER_LINE_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {_missing(c)}) AS null_count, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NOT NULL AND {_tr(c)} <> \"{c}\") AS padded_count, "
+    f"count(*) FILTER (WHERE {_malformed(c)}) AS malformed_count FROM order_lines"
+    for c in ORDER_COLUMNS
+)
+
+_REQUIRED = ("OrderNumber", "ProductName", "Orderdate", "OrderQuantity", "UnitPrice")
+
+QUARANTINE_BAD_ORDER_LINES_SQL = (
+    "SELECT *, CASE "
+    + " ".join(
+        f"WHEN {(_missing(c) + ' OR ') if c in _REQUIRED else ''}{_malformed(c)} THEN '{c}'" for c in ORDER_COLUMNS
+    )
+    + " END AS bad_column FROM order_lines"
+)
+
+DUPLICATE_LINE_GROUPS_SQL = (
+    "SELECT *, count(*) AS copies FROM (SELECT "
+    + ", ".join(f"{_trim(c)} AS \"{c}\"" for c in ORDER_COLUMNS)
+    + " FROM order_lines) GROUP BY ALL HAVING count(*) >= 2"
+)
+
+PRODUCT_NAME_VARIANTS_SQL = (
+    f"SELECT replace({_tr('ProductName')}, ',', '-') AS ProductName, count(DISTINCT ProductName) AS spellings, "
+    f"count(*) AS lines FROM order_lines WHERE {_trim('ProductName')} IS NOT NULL GROUP BY 1 "
+    "HAVING count(DISTINCT ProductName) >= 2"
+)
+
+CATEGORY_CONFLICTS_SQL = CURATED_CTES + (
+    "SELECT ProductName, list_sort(list(DISTINCT Category)) AS categories, count(*) AS lines FROM cleansed "
+    "WHERE ProductName IS NOT NULL AND Category IS NOT NULL GROUP BY 1 HAVING count(DISTINCT Category) >= 2"
+)
+
+_PARSED = (
+    "(CASE WHEN regexp_full_match(substr({t}, 3), '[+-]?\\d+') THEN TRY_CAST(substr({t}, 3) AS BIGINT) END)"
+)
+
+ORDER_NUMBER_AUDIT_SQL = (
+    f"WITH t AS (SELECT {_trim('OrderNumber')} AS order_number FROM order_lines) "
+    "SELECT order_number, count(*) AS lines, " + _PARSED.format(t="order_number") + " AS parsed FROM t "
+    "WHERE order_number IS NULL OR NOT regexp_full_match(order_number, 'SO\\d+') GROUP BY 1"
+)
+
+STALE_SALES_AMOUNT_AUDIT_SQL = (
+    "WITH t AS (SELECT " + ", ".join(f"{_trim(c)} AS \"{c}\"" for c in ORDER_COLUMNS) + " FROM order_lines), "
+    "v AS (SELECT Category, " + _LENIENT_QTY + " AS q, "
+    "(CASE WHEN NOT isnan(" + _dec("UnitPrice") + ") THEN " + _dec("UnitPrice") + " END) AS p, "
+    "(CASE WHEN NOT isnan(" + _dec("SalesAmount") + ") THEN " + _dec("SalesAmount") + " END) AS e FROM t), "
+    "d AS (SELECT Category, q IS NOT NULL AND p IS NOT NULL AND e IS NOT NULL AS cmp, e - q * p AS diff FROM v) "
+    "SELECT Category, count(*) FILTER (WHERE cmp) AS compared, "
+    "count(*) FILTER (WHERE cmp AND abs(diff) > 0.005) AS stale, "
+    "coalesce(sum(diff) FILTER (WHERE cmp AND abs(diff) > 0.005), 0) AS stale_difference FROM d GROUP BY Category"
+)
+
+
+def _expansion_sql(generations: int, with_source: bool = False) -> str:
+    gens = ", ".join(
+        f"({g}, {g * (g + 1) // 2}, {g * (g + 1) * (2 * g + 1) // 6})" for g in range(generations + 1)
+    )
+    t = _tr("OrderNumber")
+    src = _PARSED.format(t=t)
+    price = _dec("UnitPrice")
+    return (
+        "SELECT generation::INTEGER AS generation, 'SO' || (" + src + " + 1000 * t) AS OrderNumber, "
+        "ProductName, Category, "
+        f"{_ORDER_DAY.replace('Orderdate', _tr('Orderdate'))} + t AS Orderdate, "
+        f"{_hyphen_day(_tr('Duedate'))} + t AS Duedate, "
+        f"{_hyphen_day(_tr('Shipdate'))} + q AS Shipdate, OrderQuantity, "
+        f"(CASE WHEN NOT isnan({price}) THEN {price} END) + 500 * t AS UnitPrice, "
+        "SalesAmount, DiscountAmount, TaxAmount, Freight"
+        + (f", {src} AS source_number" if with_source else "")
+        + f" FROM order_lines CROSS JOIN (VALUES {gens}) g(generation, t, q)"
+    )
+
+
+EXPAND_ORDERS_SQL = (
+    "SELECT generation, OrderNumber, ProductName, Category, Orderdate, Duedate, Shipdate, OrderQuantity, "
+    "UnitPrice, SalesAmount, DiscountAmount, TaxAmount, Freight FROM (" + _expansion_sql(2) + ")"
+)
+
+EXPAND_ORDERS_N_GENERATIONS_SQL = (
+    "SELECT generation, OrderNumber, ProductName, Category, Orderdate, Duedate, Shipdate, OrderQuantity, "
+    "UnitPrice, SalesAmount, DiscountAmount, TaxAmount, Freight FROM (" + _expansion_sql(5) + ")"
+)
+
+EXPANSION_ORDER_COLLISIONS_SQL = (
+    "SELECT OrderNumber, count(DISTINCT (generation, source_number)) AS n_sources, count(*) AS n_lines, "
+    "min(generation) AS min_generation, max(generation) AS max_generation FROM ("
+    + _expansion_sql(2, True)
+    + ") WHERE OrderNumber IS NOT NULL GROUP BY 1 HAVING count(DISTINCT (generation, source_number)) >= 2"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import cleanse as _cleanse
 from orderlake.operators import analytics
 from orderlake.operators import curate as _curate
+from orderlake.operators import quality
 from orderlake.sources.tables import read_order_lines
 
 
@@ -76,3 +77,36 @@ def order_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 def running_net_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative and year-to-date net per category, month by month."""
     return analytics.running_net_sales_by_month(analytics.net_sales_by_category_month(curated_from(spark, source_dir)))
+
+
+# Data-quality reports on the raw export.
+
+
+def order_line_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, padded and malformed values per column of the raw lines."""
+    return quality.order_line_quality_report(read_order_lines(spark, source_dir))
+
+
+def duplicate_line_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines occurring more than once as the cleansing deduplication sees them."""
+    return quality.duplicate_line_groups(read_order_lines(spark, source_dir))
+
+
+def product_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed product names reached from several raw spellings."""
+    return quality.product_name_variants(read_order_lines(spark, source_dir))
+
+
+def category_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed product names sold under more than one category."""
+    return quality.category_conflicts(cleansed_from(spark, source_dir))
+
+
+def order_number_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order numbers that are not ``SO`` followed by digits."""
+    return quality.order_number_audit(read_order_lines(spark, source_dir))
+
+
+def stale_sales_amount_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and by how much exported sales amounts are stale, per category."""
+    return quality.stale_sales_amount_audit(read_order_lines(spark, source_dir))
