@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions.dates import day_first_date, day_first_date_loose_month
 from orderlake.functions.numbers import decimal_number, lenient_int
 from orderlake.functions.text import clean_text, hyphenate_commas, impute_token
 
@@ -66,3 +67,17 @@ def cleanse(raw: DataFrame) -> DataFrame:
 def cleanse_rows_without_dedup(raw: DataFrame) -> DataFrame:
     """Row-level cleansing rules alone: trim, repair, recompute; no dedup."""
     return repair_lines(normalize_raw_text(raw))
+
+
+def parse_dates_day_first(df: DataFrame) -> DataFrame:
+    """The day-first date layout, an opt-in of the cleansing job.
+
+    Orderdate and Duedate read ``d/MM/yyyy`` (two-digit month), Shipdate
+    ``d/M/yyyy``; other layouts and impossible dates give NULL. The other
+    columns are unchanged.
+    """
+    return (
+        df.withColumn("Orderdate", day_first_date("Orderdate"))
+        .withColumn("Duedate", day_first_date("Duedate"))
+        .withColumn("Shipdate", day_first_date_loose_month("Shipdate"))
+    )

@@ -372,3 +372,46 @@ EXPANSION_ORDER_COLLISIONS_SQL = (
     + _expansion_sql(2, True)
     + ") WHERE OrderNumber IS NOT NULL GROUP BY 1 HAVING count(DISTINCT (generation, source_number)) >= 2"
 )
+
+_BASKETS = (
+    "items AS (SELECT DISTINCT OrderNumber, ProductName FROM curated "
+    "WHERE OrderNumber IS NOT NULL AND ProductName IS NOT NULL) "
+)
+
+PRODUCT_PAIRS_IN_ORDERS_SQL = CURATED_CTES + ", " + _BASKETS + (
+    "SELECT a.ProductName AS product_a, b.ProductName AS product_b, count(*) AS orders "
+    "FROM items a JOIN items b ON a.OrderNumber = b.OrderNumber AND a.ProductName < b.ProductName "
+    "GROUP BY 1, 2 HAVING count(*) >= 2"
+)
+
+APPROX_HEAVY_HITTER_PRODUCTS_SQL = CURATED_CTES + (
+    "SELECT ProductName, count(*) AS lines_estimate FROM curated GROUP BY 1 "
+    "HAVING count(*) >= 0.01 * (SELECT count(*) FROM curated)"
+)
+
+DAILY_NET_ANOMALIES_SQL = CURATED_CTES + (
+    ", d AS (SELECT " + _ORDER_DAY + " AS order_day, " + _nsum("salesamt_pstded") + " AS net FROM curated "
+    "WHERE " + _ORDER_DAY + " IS NOT NULL GROUP BY 1), "
+    "s AS (SELECT order_day, net, "
+    "count(*) OVER w AS days, avg(net) OVER w AS mean, stddev_pop(net) OVER w AS std FROM d WHERE net IS NOT NULL "
+    "WINDOW w AS (ORDER BY order_day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)) "
+    "SELECT order_day, net, mean, std, (net - mean) / std AS z FROM s "
+    "WHERE days >= 7 AND std <> 0 AND abs((net - mean) / std) > 3"
+)
+
+
+def _day_first(c: str, month: str) -> str:
+    t = _tr(c)
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '\\d{{1,2}}/{month}/\\d{{4}}') "
+        f"THEN CAST(TRY_STRPTIME({t}, '%d/%m/%Y') AS DATE) END)"
+    )
+
+
+PARSE_DATES_DAY_FIRST_SQL = (
+    "SELECT OrderNumber, ProductName, Category, "
+    + _day_first("Orderdate", "\\d{2}") + " AS Orderdate, "
+    + _day_first("Duedate", "\\d{2}") + " AS Duedate, "
+    + _day_first("Shipdate", "\\d{1,2}") + " AS Shipdate, "
+    "OrderQuantity, UnitPrice, SalesAmount, DiscountAmount, TaxAmount, Freight FROM order_lines"
+)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import cleanse as _cleanse
 from orderlake.operators import analytics
 from orderlake.operators import curate as _curate
-from orderlake.operators import quality
+from orderlake.operators import baskets, quality, segments, sketches, timeseries
 from orderlake.sources.tables import read_order_lines
 
 
@@ -110,3 +110,31 @@ def order_number_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def stale_sales_amount_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often and by how much exported sales amounts are stale, per category."""
     return quality.stale_sales_amount_audit(read_order_lines(spark, source_dir))
+
+
+# Estimates, baskets and series.
+
+approx_distinct_orders_by_month = _curated_report(sketches.approx_distinct_orders_by_month)
+approx_distinct_orders_per_product = _curated_report(sketches.approx_distinct_orders_per_product)
+approx_line_net_quantiles = _curated_report(sketches.approx_line_net_quantiles)
+approx_heavy_hitter_products = _curated_report(sketches.heavy_hitter_products)
+stratified_sample_net_estimate = _curated_report(sketches.stratified_sample_net_estimate)
+product_pairs_in_orders = _curated_report(baskets.product_pairs)
+frequent_itemsets = _curated_report(baskets.frequent_itemsets)
+association_rules = _curated_report(baskets.association_rules)
+product_segments = _curated_report(segments.product_segments)
+
+
+def daily_net_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order days whose net stands out from the preceding four weeks."""
+    return timeseries.daily_net_anomalies(analytics.daily_net_sales(curated_from(spark, source_dir)))
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily units per product for the four weeks after the last order day."""
+    return timeseries.product_demand_forecast(cleansed_from(spark, source_dir))
+
+
+def parse_dates_day_first(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The export with its three dates read day-first."""
+    return _cleanse.parse_dates_day_first(read_order_lines(spark, source_dir))
