@@ -1,8 +1,9 @@
 """Publishing a DataFrame to a folder, a catalog table or a warehouse table.
 
-All three replace their destination. CSV is written so it reads back
-exactly: values keep their edge white space, quotes are doubled, and only
-NULL is written as an empty field.
+All three replace their destination. CSV is written so standard readers
+get the text back: values keep their edge white space and inner quotes are
+doubled. NULL is an empty field; an empty string is written as ``""`` but
+Spark's reader returns both as NULL.
 """
 
 from __future__ import annotations
