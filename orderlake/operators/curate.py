@@ -61,3 +61,27 @@ def top_products(curated: DataFrame, k: int = 10) -> DataFrame:
 def top_product_categories(curated: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` product and category pairs with the highest net sales."""
     return top_by(agg_net_by_product_category(curated), ["ProductName", "Category"], NET, k)
+
+
+def rank_products_and_pairs(curated: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Both rankings from a single aggregation of the curated layer.
+
+    Net and gross are summed exactly (as decimals) per product and category;
+    the per-product sums are those pair sums added up, which is exact for
+    decimals, so the curated rows are shuffled once for both rankings.
+    """
+    pairs = curated.groupBy("ProductName", "Category").agg(
+        F.sum(F.col(NET).try_cast("decimal(28,6)")).alias("_net"),
+        F.sum(F.col("SalesAmount").try_cast("decimal(28,6)")).alias("_gross"),
+    )
+    by_pair = top_by(
+        pairs.select("ProductName", "Category", F.col("_net").cast("double").alias(NET)),
+        ["ProductName", "Category"], NET, k,
+    )
+    by_product = top_by(
+        pairs.groupBy("ProductName").agg(
+            F.sum("_net").cast("double").alias(NET), F.sum("_gross").cast("double").alias("SalesAmount")
+        ),
+        ["ProductName"], NET, k,
+    )
+    return by_product, by_pair

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +15,14 @@ from orderlake.sources.tables import read_order_lines
 def split_and_land(raw: DataFrame, good_path: str, quarantine_path: str) -> DataFrame:
     """Write good lines to ``good_path`` (raw layer, CSV) and bad lines with
     ``bad_column`` to ``quarantine_path`` (Parquet); return every line with
-    its ``bad_column``."""
-    checked = quality.quarantine_bad_order_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_csv_folder(checked.where(F.col("bad_column").isNull()).select(*ORDER_COLUMNS), good_path)
-        checked.where(F.col("bad_column").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    its ``bad_column``.
+
+    Validation is a row-level projection of a stable scan, so each write
+    re-reads the input rather than caching it.
+    """
+    checked = quality.quarantine_bad_order_lines(raw)
+    write_csv_folder(checked.where(F.col("bad_column").isNull()).select(*ORDER_COLUMNS), good_path)
+    checked.where(F.col("bad_column").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     return checked
 
 

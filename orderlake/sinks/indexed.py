@@ -1,10 +1,10 @@
 """CSV with a leading, unnamed, 0-based row index.
 
 The index is a row position in a total order, restarting in each value of
-``restart_by``. It is computed with a distributed prefix count (see
-:mod:`orderlake.operators.scans`) rather than a window over all rows, and
-the rows are then range-partitioned and sorted so that the part files,
-read in name order, list the rows in index order.
+``restart_by``. It is computed from range partitions and carried per-partition
+counts (see :func:`orderlake.operators.scans.indexed_in_order`) rather than a
+window over all rows, and the range-ordered partitions are written as they
+are, so the part files, read in name order, list the rows in index order.
 """
 
 from __future__ import annotations
@@ -12,19 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.scans import ordered_row_index
+from orderlake.operators.scans import indexed_in_order
 from orderlake.sinks.writers import CSV_OPTIONS
 
 _INDEX = "_row_index"
 
 
-def with_row_index(df: DataFrame, order: list[Column], restart_by: str | None = None) -> DataFrame:
-    """``df`` with a first column ``_row_index``: the 0-based position in ``order``."""
-    segment = (restart_by,) if restart_by else ()
-    indexed = ordered_row_index(df, order, _INDEX, segment=segment)
-    return indexed.select(_INDEX, *[F.col(f"`{c}`") for c in df.columns])
-
-
 def write_indexed_csv(
     df: DataFrame,
     path: str,
@@ -34,12 +27,16 @@ def write_indexed_csv(
 ) -> None:
     """Replace ``path`` with headed CSV whose first, unnamed column is the row index.
 
-    Dates are written ISO (``yyyy-MM-dd``).
+    Dates are written ISO (``yyyy-MM-dd``). Part files hold consecutive
+    index ranges in name order.
     """
-    indexed = with_row_index(df, order, restart_by)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ([restart_by] if restart_by else []) + [_INDEX]
-    ranged = indexed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    ranged.toDF("", *df.columns).write.mode("overwrite").options(**CSV_OPTIONS).option(
+    segment = (restart_by,) if restart_by else ()
+    indexed, in_order = indexed_in_order(df, order, _INDEX, segment, partitions)
+    indexed = indexed.select(_INDEX, *[F.col(f"`{c}`") for c in df.columns])
+    if not in_order:
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keys = ([restart_by] if restart_by else []) + [_INDEX]
+        indexed = indexed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    indexed.toDF("", *df.columns).write.mode("overwrite").options(**CSV_OPTIONS).option(
         "dateFormat", "yyyy-MM-dd"
     ).csv(path)

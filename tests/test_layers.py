@@ -126,3 +126,12 @@ def test_failed_warehouse_is_reported_and_local_writes_run(spark, raw, scratch):
 
         build_cleansed(raw, dest)
     assert ORDER_COLUMNS == layer.columns
+
+
+def test_single_aggregate_rankings_equal_direct_ones(spark, odd_dir):
+    from orderlake.plans.reports import curated_from
+
+    cur = curated_from(spark, odd_dir)
+    by_product, by_pair = curate.rank_products_and_pairs(cur)
+    assert by_product.collect() == curate.top_products(cur).collect()
+    assert by_pair.collect() == curate.top_product_categories(cur).collect()
