@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import _col
 
-# Optional sign, digits, optional fraction: the fraction is dropped as text.
-_FRACTION = r"^\s*([+-]?)(\d*)\.\d*\s*$"
+# Edge white space allowed around a number: space, tab, LF, CR, FF, VT.
+_WS = r"[ \t\n\r\f\u000b]*"
+# Optional sign, then digits with an optional fraction, or a bare fraction.
+_INT_TEXT = rf"^{_WS}[+-]?(\d+(\.\d*)?|\.\d*){_WS}$"
+# The same text split into sign and integer digits; the fraction is dropped.
+_INT_PARTS = rf"^{_WS}([+-]?)(\d*)(?:\.\d*)?{_WS}$"
 # A plain decimal number with an optional exponent.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # NaN in any letter case, optionally signed.
@@ -21,11 +25,12 @@ def lenient_int(c) -> Column:
     """Read text as a 32-bit integer, truncating any fraction toward zero.
 
     ``2.7`` gives 2, ``-.5`` gives 0 and ``.`` gives 0. Exponents, NaN,
-    grouping commas and values outside the 32-bit range give NULL. The
-    fraction is removed as text (``\\0`` below is a literal zero digit) so
-    no float rounding is involved.
+    grouping commas, control characters and values outside the 32-bit range
+    give NULL. The fraction is removed as text (``\\0`` below is a literal
+    zero digit put before the digits) so no float rounding is involved.
     """
-    return F.regexp_replace(_col(c), _FRACTION, r"$1\0$2").try_cast("int")
+    c = _col(c)
+    return F.when(c.rlike(_INT_TEXT), F.regexp_replace(c, _INT_PARTS, r"$1\0$2").try_cast("int"))
 
 
 def decimal_number(c) -> Column:
