@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from orderlake.functions.dates import day_first_date, day_first_date_loose_month
 from orderlake.functions.numbers import decimal_number, lenient_int
 from orderlake.functions.text import clean_text, hyphenate_commas, impute_token
+from orderlake.sources.tables import spread_small_input
 
 
 def normalize_raw_text(df: DataFrame) -> DataFrame:
@@ -59,9 +60,11 @@ def cleanse(raw: DataFrame) -> DataFrame:
     """The cleansed layer over raw order lines (every column text).
 
     One row per distinct trimmed line; OrderQuantity becomes int and
-    SalesAmount double, the other columns keep their trimmed text.
+    SalesAmount double, the other columns keep their trimmed text. An input
+    read by fewer tasks than the cluster has cores is spread over them
+    first, since trimming and the map side of the dedup are the heavy part.
     """
-    return repair_lines(dedup_rows(normalize_raw_text(raw)))
+    return repair_lines(dedup_rows(normalize_raw_text(spread_small_input(raw))))
 
 
 def cleanse_rows_without_dedup(raw: DataFrame) -> DataFrame:
