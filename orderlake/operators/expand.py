@@ -17,6 +17,7 @@ from orderlake.functions.dates import month_first_hyphen_date, month_first_slash
 from orderlake.functions.forms import parse_order_number
 from orderlake.functions.numbers import decimal_number, finite_number
 from orderlake.schema import ORDER_COLUMNS
+from orderlake.sources.tables import spread_small_input
 
 
 def triangular(g: Column) -> Column:
@@ -41,8 +42,11 @@ def expand_orders(
     Columns: ``generation`` then the twelve order-line columns, with
     OrderNumber re-prefixed ``SO`` (no padding), UnitPrice a double and the
     three dates as dates; unparseable values are NULL. The other seven
-    columns pass through unchanged.
+    columns pass through unchanged. An input read by fewer tasks than the
+    cluster has cores is spread over them first: the per-row parsing is the
+    whole cost of this projection.
     """
+    orders = spread_small_input(orders)
     g = F.col("generation")
     t = triangular(g)
     source = parse_order_number(F.col("OrderNumber"))

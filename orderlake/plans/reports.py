@@ -12,7 +12,12 @@ from orderlake.operators import cleanse as _cleanse
 from orderlake.operators import analytics
 from orderlake.operators import curate as _curate
 from orderlake.operators import baskets, quality, segments, sketches, timeseries
-from orderlake.sources.tables import read_order_lines
+from orderlake.sources.tables import read_order_lines, spread_small_input
+
+
+def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw export lines, spread over the cores if the table has few splits."""
+    return spread_small_input(read_order_lines(spark, source_dir))
 
 
 def cleansed_from(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,17 +89,17 @@ def running_net_sales_by_month(spark: SparkSession, source_dir: str) -> DataFram
 
 def order_line_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, padded and malformed values per column of the raw lines."""
-    return quality.order_line_quality_report(read_order_lines(spark, source_dir))
+    return quality.order_line_quality_report(raw_lines(spark, source_dir))
 
 
 def duplicate_line_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines occurring more than once as the cleansing deduplication sees them."""
-    return quality.duplicate_line_groups(read_order_lines(spark, source_dir))
+    return quality.duplicate_line_groups(raw_lines(spark, source_dir))
 
 
 def product_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed product names reached from several raw spellings."""
-    return quality.product_name_variants(read_order_lines(spark, source_dir))
+    return quality.product_name_variants(raw_lines(spark, source_dir))
 
 
 def category_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,12 +109,12 @@ def category_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_number_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order numbers that are not ``SO`` followed by digits."""
-    return quality.order_number_audit(read_order_lines(spark, source_dir))
+    return quality.order_number_audit(raw_lines(spark, source_dir))
 
 
 def stale_sales_amount_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often and by how much exported sales amounts are stale, per category."""
-    return quality.stale_sales_amount_audit(read_order_lines(spark, source_dir))
+    return quality.stale_sales_amount_audit(raw_lines(spark, source_dir))
 
 
 # Estimates, baskets and series.
@@ -137,4 +142,4 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_dates_day_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """The export with its three dates read day-first."""
-    return _cleanse.parse_dates_day_first(read_order_lines(spark, source_dir))
+    return _cleanse.parse_dates_day_first(raw_lines(spark, source_dir))
