@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.llm.batches import text_function
 from orderlake.llm.fm_index import FmIndex
 from orderlake.llm.words import find, split_words, text_slices
 
@@ -137,7 +138,7 @@ def search_texts(texts: pa.Array, wanted: Phrases, earlier: pa.Array | None = No
 
 
 def _searcher(wanted: Phrases):
-    @F.arrow_udf(FOUND)
+    @text_function(FOUND)
     def search(texts: pa.Array) -> pa.Array:
         return search_texts(texts, wanted)
 
@@ -145,7 +146,7 @@ def _searcher(wanted: Phrases):
 
 
 def _merging_searcher(wanted: Phrases):
-    @F.arrow_udf(FOUND)
+    @text_function(FOUND)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         return search_texts(texts, wanted, earlier)
 
