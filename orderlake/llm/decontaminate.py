@@ -25,7 +25,7 @@ WINDOW_WORDS = 10
 #: Benchmark text that is sent to the executors at once; larger benchmarks are searched in several passes.
 BLOCK_BYTES = 32 << 20
 #: Texts are indexed in shards of about so many bytes.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 SPANS = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("stop", T.IntegerType()))
 FOUND = (

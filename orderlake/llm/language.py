@@ -8,15 +8,19 @@ step back costs a little. The language with the highest sum wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.llm.words import find, run_hashes, sums, text_slices
+from orderlake.llm.batches import bound_batches, text_function
+from orderlake.llm.words import TextSlice, find, run_hashes, sums, text_slices
+from orderlake.session import ensure_checkpoint_dir
 
 #: Texts the model learns from, for each language at most, and characters read of them in all.
 SAMPLE_TEXTS = 2000
@@ -74,20 +78,23 @@ def _runs_of(words: LetterWords, which: np.ndarray, length: int) -> tuple[np.nda
     return run_hashes(points.ravel(), np.full(len(start), length)), many
 
 
-@F.arrow_udf(T.ArrayType(T.StructType().add("length", T.IntegerType()).add("hash", T.LongType()).add("count", T.LongType())))
-def count_parts(texts: pa.Array) -> pa.Array:
-    """Distinct words (length 0) and character runs of each text with their counts."""
-    out = []
-    for text in texts:
-        words = letter_words([text.as_py() or ""])
-        rows = []
-        every = np.arange(len(words.starts))
-        for length in range(LONGEST_RUN + 1):
-            hashes = _runs_of(words, every, length)[0] if length else run_hashes(words.points, words.lengths)
-            values, counts = np.unique(hashes, return_counts=True)
-            rows += [{"length": length, "hash": int(h), "count": int(c)} for h, c in zip(values.view(np.int64), counts)]
-        out.append(rows)
-    return pa.array(out, pa.list_(pa.struct([("length", pa.int32()), ("hash", pa.int64()), ("count", pa.int64())])))
+def _texts(piece: TextSlice) -> list[str]:
+    raw, at = piece.data.tobytes(), piece.offsets
+    return [raw[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, length, hash, count) of the words (length 0) and character runs in each batch."""
+    for batch in batches:
+        table = pa.table(batch)
+        for lang in table["lang"].unique().to_pylist():
+            for piece in text_slices(table.filter(pc.equal(table["lang"], lang))["text"]):
+                words = letter_words(_texts(piece))
+                for length in range(LONGEST_RUN + 1):
+                    hashes = _runs_of(words, np.arange(len(words.starts)), length)[0] if length else run_hashes(words.points, words.lengths)
+                    values, counts = np.unique(hashes, return_counts=True)
+                    rows = [pa.array([lang] * len(values), pa.string()), pa.array(np.full(len(values), length, np.int32)), pa.array(values.view(np.int64)), pa.array(counts)]
+                    yield pa.RecordBatch.from_arrays(rows, ["lang", "length", "hash", "count"])
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> Model:
@@ -96,6 +103,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sam
     It learns from ``sample_texts`` whole texts of each language, drawn by a hash
     of the text. A language needs one text with a letter to be known.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count().toArrow().to_pydict()
     total = dict(zip(sizes["lang"], sizes["count"]))
@@ -105,11 +113,12 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sam
     for name, count in total.items():
         odds = F.when(F.col("lang") == name, F.lit(min(1.0, sample_texts / count))).otherwise(odds)
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < odds * (1 << 20))
-    parts = drawn.select("lang", F.explode(count_parts("text")).alias("part")).groupBy("lang", "part.length", "part.hash").agg(F.sum("part.count").alias("count"))
-    sums_ = parts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
+    bound_batches()
+    parts = drawn.mapInArrow(_count_batches, "lang string, length int, hash long, count long").groupBy("lang", "length", "hash").agg(F.sum("count").alias("count")).checkpoint()
+    totals_ = parts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
     place = F.row_number().over(Window.partitionBy("lang", "length").orderBy(F.desc("count"), "hash"))
     common = parts.withColumn("place", place).where(F.col("place") <= F.when(F.col("length") == 0, KNOWN_WORDS).otherwise(KNOWN_RUNS))
-    rows = common.join(F.broadcast(sums_), ["lang", "length"]).select("lang", "length", "hash", "count", "total").toArrow()
+    rows = common.join(F.broadcast(totals_), ["lang", "length"]).select("lang", "length", "hash", "count", "total").toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     number = {name: i for i, name in enumerate(languages)}
     column = np.array([number[x] for x in rows["lang"].to_pylist()], int)
@@ -132,8 +141,7 @@ def language_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarr
     """Log score of each text in each language, and whether the text has a letter."""
     scores, letters = [], []
     for piece in text_slices(texts):
-        raw, at = piece.data.tobytes(), piece.offsets
-        words = letter_words([raw[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])])
+        words = letter_words(_texts(piece))
         known, logs = model.words
         place = find(known, run_hashes(words.points, words.lengths))
         points = np.zeros((len(place), len(model.languages)), np.float32)
@@ -164,7 +172,7 @@ def language_of(model: Model):
     has no letter; ``score`` is the probability of that language, 0 for ``und``.
     """
 
-    @F.arrow_udf(T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()))
+    @text_function(T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()))
     def judge(texts: pa.Array) -> pa.Array:
         scores, letters = language_scores(texts, model)
         if not model.languages:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.llm.batches import text_function
 from orderlake.llm.cuckoo import CuckooFilter
 from orderlake.session import ensure_checkpoint_dir
 
@@ -136,7 +137,7 @@ def update_index(index: LineIndex, added: DataFrame | None = None, removed: Data
     return LineIndex(holders, shared, filters.checkpoint(), index.shards)
 
 
-@F.arrow_udf(T.StructType().add("text", T.StringType()).add("dropped", T.LongType()))
+@text_function(T.StructType().add("text", T.StringType()).add("dropped", T.LongType()))
 def without_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
     """The texts without the given lines, and how many went; null where none is given."""
     out = []

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.llm.batches import text_function
 from orderlake.llm.components import connected_components
 from orderlake.llm.words import Words, mix, split_words, text_slices
 from orderlake.session import ensure_checkpoint_dir
@@ -88,7 +89,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
-@F.arrow_udf(T.StructType().add("content", T.LongType()).add("slots", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
+@text_function(T.StructType().add("content", T.LongType()).add("slots", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
 def sketch(texts: pa.Array) -> pa.Array:
     """The text's words as one hash, its slots, and one hash for each band (none without words)."""
     parts = []
@@ -112,7 +113,7 @@ def sketch(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@text_function(T.ArrayType(T.LongType()))
 def shingle_set(texts: pa.Array) -> pa.Array:
     """The text's distinct shingles as hashes."""
     parts = []
@@ -122,7 +123,7 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-@F.arrow_udf(T.DoubleType())
+@text_function(T.DoubleType())
 def equal_slots(a: pa.Array, b: pa.Array) -> pa.Array:
     """Share of equal slots: the estimated probability Jaccard similarity."""
     x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint32).reshape(-1, SLOTS) for v in (a, b))
@@ -132,9 +133,9 @@ def equal_slots(a: pa.Array, b: pa.Array) -> pa.Array:
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
     """Pairs (a < b) of contents that share a band, of each bucket those with its most central members.
 
-    ``sketches``: one row (content, slots, bands) for each distinct content.
+    ``sketches`` has content and bands; rows of the same content count once.
     """
-    rows = sketches.select("content", F.explode("bands").alias("bucket"))
+    rows = sketches.select("content", F.explode("bands").alias("bucket")).distinct()
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     rows = rows.join(sizes, "bucket").checkpoint()
     central = rows.groupBy("content").agg(F.sum(F.log("members")).alias("central"))
@@ -156,12 +157,12 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
     known = texts.select("text_hash", sketch("text").alias("s")).select("text_hash", "s.*").where("content is not null").checkpoint()
-    contents = known.groupBy("content").agg(F.min("text_hash").alias("text_hash"))
-    sketches = known.join(contents, ["content", "text_hash"]).dropDuplicates(["content"])
+    pairs = candidate_pairs(known).checkpoint()
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    one = known.join(paired, "content").groupBy("content").agg(F.min(F.struct("text_hash", "slots")).alias("one"))
+    side = lambda n: one.select(F.col("content").alias(n), F.col("one.slots").alias(f"slots_{n}"), F.col("one.text_hash").alias(f"hash_{n}"))
     near = (
-        candidate_pairs(sketches)
-        .join(sketches.select(F.col("content").alias("a"), F.col("slots").alias("slots_a"), F.col("text_hash").alias("hash_a")), "a")
-        .join(sketches.select(F.col("content").alias("b"), F.col("slots").alias("slots_b"), F.col("text_hash").alias("hash_b")), "b")
+        pairs.join(side("a"), "a").join(side("b"), "b")
         .where(equal_slots("slots_a", "slots_b") >= similarity - SLACK)
         .select("a", "b", "hash_a", "hash_b")
         .checkpoint()
@@ -200,15 +201,18 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Rows without words or text all stay. Columns are unchanged.
     """
     classes = near_duplicate_classes(docs, text).checkpoint()
-    ids = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash"))
-    grouped = ids.join(classes, "text_hash").groupBy("class").agg(first.alias("kept"), F.count("*").alias("rows"))
-    # Of classes with one row nothing goes, so only the others are looked up.
-    others = grouped.where("rows > 1").checkpoint()
-    lost = classes.join(others, "class").select("text_hash", F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    ids = docs.select(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_hash"))
+    # A row with this id and text; of classes with one row nothing goes.
+    rows = ids.join(classes, "text_hash").groupBy("class", "text_hash", "id").agg(F.count("*").alias("repeats"))
+    grouped = rows.groupBy("class").agg(first.alias("kept"), F.sum("repeats").alias("rows"), F.max("repeats").alias("repeats")).where("rows > 1")
+    lost = classes.join(grouped, "class").select("text_hash", "kept", "repeats").checkpoint()
     names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
-    rows = docs.toDF(*names.values()).withColumn("text_hash", F.xxhash64(names[text])).join(lost, "text_hash", "left")
+    known = docs.toDF(*names.values()).withColumn("text_hash", F.xxhash64(names[text])).join(lost, "text_hash", "left")
+    best = (F.col("text_hash") == F.col("kept.text_hash")) & F.col(names[doc_id]).eqNullSafe(F.col("kept.id"))
     back = [F.col(new).alias(old) for old, new in names.items()]
-    untouched = rows.where("kept_hash is null").select(*back)
-    kept = rows.where((F.col("text_hash") == F.col("kept_hash")) & F.col(names[doc_id]).eqNullSafe(F.col("kept_id")))
-    return untouched.unionByName(kept.dropDuplicates(["text_hash"]).select(*back))
+    if lost.where("repeats > 1").isEmpty():
+        return known.where(F.col("kept").isNull() | best).select(*back)
+    # Rows repeated with their id can't be told apart: one of them is picked.
+    single = known.where(F.col("kept").isNull() | (best & (F.col("repeats") == 1)))
+    return single.select(*back).union(known.where(best & (F.col("repeats") > 1)).dropDuplicates(["text_hash"]).select(*back))

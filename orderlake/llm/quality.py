@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.llm.batches import bound_batches, text_function
 from orderlake.llm.near_duplicates import distinct_shingles, shingle_hashes
 from orderlake.llm.words import AS_IS, NOT_SPACE, TextSlice, find, split_words, sums, text_slices
 
@@ -77,6 +78,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> References:
     """The histograms of each language over all of its texts. Rows without text or language are left out."""
+    bound_batches()
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     counts = rows.mapInArrow(_count_batches, "lang string, kind int, word long, count long").groupBy("lang", "kind", "word").agg(F.sum("count").alias("count"))
     place = F.row_number().over(Window.partitionBy("lang", F.col("kind").isNull()).orderBy(F.desc("count"), "word"))
@@ -131,7 +133,7 @@ def describe(references: References):
     and where no language is known. A null text has no words.
     """
 
-    @F.arrow_udf(RESULT)
+    @text_function(RESULT)
     def judge(texts: pa.Array) -> pa.Array:
         parts = []
         for piece in text_slices(texts):

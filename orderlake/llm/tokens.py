@@ -18,10 +18,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import regex
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from orderlake.llm.batches import text_function
+
 #: How the byte-level tokenizers of this kind cut a text into pieces.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -89,7 +90,7 @@ def token_counts(budget: int, file: str = "byte_bpe_50k.json", folder: str | Non
     own TOKENIZER_DIR.
     """
 
-    @F.arrow_udf(T.StructType().add("n_tokens", T.LongType()).add("within_budget", T.LongType()))
+    @text_function(T.StructType().add("n_tokens", T.LongType()).add("within_budget", T.LongType()))
     def count(texts: pa.Array) -> pa.Array:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         counter = _counter(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))

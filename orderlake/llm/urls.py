@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.llm.batches import text_function
 from orderlake.llm.lines import LOWER, UPPER
 
 #: Words that mark a URL as a bad example.
@@ -98,7 +99,7 @@ def _splitter(words: dict[str, float], unknown: float):
 def url_words(words: dict[str, float], unknown: float):
     """A column function: the words of (host, path)."""
 
-    @F.arrow_udf(T.ArrayType(T.StringType()))
+    @text_function(T.ArrayType(T.StringType()))
     def of(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         split = _splitter(words, unknown)
         return pa.array([_url_words(h or "", p or "", split) for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.list_(pa.string()))
@@ -130,7 +131,7 @@ def learn_urls(pages: DataFrame, url: str = "url", text: str = "html", unwanted:
 def unwanted_odds(model: UrlModel):
     """A column function: log odds that a URL, given as (host, path), is unwanted; above 0 it is likelier than not."""
 
-    @F.arrow_udf(T.DoubleType())
+    @text_function(T.DoubleType())
     def of(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         split = _splitter(model.words, model.unknown)
         return pa.array([model.base + sum(model.odds.get(w, 0.0) for w in _url_words(h or "", p or "", split)) for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.float64())

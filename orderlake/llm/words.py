@@ -57,7 +57,9 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice
     """The column in slices of about ``limit`` bytes; a null is an empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:
+        texts = pc.fill_null(texts, "")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
