@@ -141,7 +141,10 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     central = rows.groupBy("content").agg(F.sum(F.log("members")).alias("central"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("central"), "content"))
     centres = rows.join(central, "content").withColumn("rank", rank).where(F.col("rank") <= CENTRES)
-    pairs = rows.join(centres.select("bucket", F.col("content").alias("centre")), "bucket").where("content != centre")
+    centres = centres.groupBy("bucket").agg(F.collect_list("content").alias("centres"))
+    # A text meets the same centres in many buckets, so they are gathered before they become rows.
+    met = rows.join(centres, "bucket").groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+    pairs = met.select("content", F.explode("centres").alias("centre")).where("content != centre")
     return pairs.select(F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b")).distinct()
 
 
