@@ -17,7 +17,6 @@ from orderlake.functions.dates import month_first_hyphen_date, month_first_slash
 from orderlake.functions.forms import parse_order_number
 from orderlake.functions.numbers import decimal_number, finite_number
 from orderlake.schema import ORDER_COLUMNS
-from orderlake.sources.tables import spread_small_input
 
 
 def triangular(g: Column) -> Column:
@@ -42,11 +41,8 @@ def expand_orders(
     Columns: ``generation`` then the twelve order-line columns, with
     OrderNumber re-prefixed ``SO`` (no padding), UnitPrice a double and the
     three dates as dates; unparseable values are NULL. The other seven
-    columns pass through unchanged. An input read by fewer tasks than the
-    cluster has cores is spread over them first: the per-row parsing is the
-    whole cost of this projection.
+    columns pass through unchanged. An order number too large to shift is NULL.
     """
-    orders = spread_small_input(orders)
     g = F.col("generation")
     t = triangular(g)
     source = parse_order_number(F.col("OrderNumber"))
@@ -56,7 +52,7 @@ def expand_orders(
         source.alias("source_number"),
     )
     out = {
-        "OrderNumber": F.concat(F.lit("SO"), (F.col("source_number") + order_step * t).cast("string")),
+        "OrderNumber": F.concat(F.lit("SO"), F.try_add("source_number", order_step * t.cast("long")).cast("string")),
         "UnitPrice": finite_number(decimal_number("UnitPrice")) + price_step * t,
         "Orderdate": F.date_add(month_first_slash_date("Orderdate", trim=True), t),
         "Duedate": F.date_add(month_first_hyphen_date("Duedate", trim=True), t),

@@ -90,19 +90,13 @@ def ordered_running_sum(
     return ordered_scan(df, order, value, "sum", out, segment, exclusive, partitions)
 
 
-# Upper bound on rows of a carried-offset table that is broadcast; above it
-# the offsets are joined with a shuffle instead.
-BROADCAST_LIMIT_ROWS = 1_000_000
-
-
 def indexed_in_order(
     df: DataFrame,
     order: list[Column],
     out: str,
     segment: tuple[str, ...] = (),
     partitions: int | None = None,
-    broadcast_limit: int = BROADCAST_LIMIT_ROWS,
-) -> tuple[DataFrame, bool]:
+) -> DataFrame:
     """Add ``out``, the 0-based position of each row in ``order`` within its
     segment, without a window.
 
@@ -110,11 +104,9 @@ def indexed_in_order(
     partition and checkpointed with their partition number and row number
     inside the partition. A row's position is its row number in the
     partition, minus that of the segment's first row there, plus the rows of
-    the segment in earlier partitions. Those offsets form a table of at most
-    (partitions + segments) rows; when its counted size is within
-    ``broadcast_limit`` it is broadcast, which keeps the rows in their range
-    order (the second value returned is then True), otherwise it is joined
-    with a shuffle and the order must be re-established by the caller.
+    the segment in earlier partitions. Those offsets are at most (partitions +
+    segments) rows and are broadcast, which keeps the rows in their range order;
+    segments are thus meant to be few, such as the generations of an expansion.
     """
     ensure_checkpoint_dir(df.sparkSession)
     n = _num_partitions(df, partitions)
@@ -135,19 +127,17 @@ def indexed_in_order(
         *[F.col(c).alias(a) for c, a in seg_alias.items()],
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
     ).checkpoint(eager=True)
-    small = shifts.count() <= broadcast_limit
-    right = F.broadcast(shifts) if small else shifts
     on = reduce(
         lambda a, b: a & b,
         [F.col(_TAG) == F.col("_tag_r")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in seg_alias.items()],
     )
-    joined = ranged.join(right, on, "inner")
+    joined = ranged.join(F.broadcast(shifts), on, "inner")
     cols = [F.col(f"`{c}`") for c in df.columns]
-    return joined.select(*cols, (F.col("_local") + F.col("_shift")).alias(out)), small
+    return joined.select(*cols, (F.col("_local") + F.col("_shift")).alias(out))
 
 
 def ordered_row_index(
     df: DataFrame, order: list[Column], out: str, segment: tuple[str, ...] = (), partitions: int | None = None
 ) -> DataFrame:
     """0-based position of each row in ``order``, restarting in each segment."""
-    return indexed_in_order(df, order, out, segment, partitions)[0]
+    return indexed_in_order(df, order, out, segment, partitions)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.analytics import order_day
+from orderlake.session import ensure_checkpoint_dir
 
 
 def daily_net_anomalies(daily: DataFrame, lookback_days: int = 28, min_days: int = 7, z_limit: float = 3.0) -> DataFrame:
@@ -30,29 +31,41 @@ def daily_net_anomalies(daily: DataFrame, lookback_days: int = 28, min_days: int
     return joined.select("order_day", "net", "mean", "std", z.alias("z")).where(F.abs("z") > z_limit)
 
 
-def product_demand_forecast(cleansed: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def product_demand_forecast(cleansed: DataFrame, horizon_days: int = 28, half_life_days: int = 180) -> DataFrame:
     """Daily units per product for the ``horizon_days`` after the last order day.
 
-    Seasonal-naive by weekday: a product's forecast for a future day is its
-    mean units on that weekday over the last ``history_weeks`` weeks before
-    the last order day, days without orders counting as zero. The last
-    order day is a scalar subquery; products are aggregated in parallel and
-    joined to the horizon's weekdays.
+    A product's level is the mean of its daily units over the whole history, a day
+    counting half as much as one ``half_life_days`` later, so it follows trends; days
+    without orders count as zero. The level is multiplied by how the weekday and the
+    calendar month of the forecast day stand to the average day, over all products and
+    years. Units per product and day are summed once and written to the checkpoint folder.
     """
+    ensure_checkpoint_dir(cleansed.sparkSession)
     rows = cleansed.select("ProductName", order_day(cleansed).alias("day"), F.col("OrderQuantity").cast("long").alias("q"))
     rows = rows.where(F.col("day").isNotNull() & F.col("ProductName").isNotNull())
-    last = rows.select(F.max("day")).scalar()
-    start = F.date_sub(last, history_weeks * 7 - 1)
-    recent = rows.where(F.col("day") >= start)
-    per_weekday = recent.groupBy("ProductName", F.dayofweek("day").alias("weekday")).agg(
-        (F.coalesce(F.sum("q"), F.lit(0)) / F.lit(float(history_weeks))).alias("units_forecast")
+    daily = rows.groupBy("ProductName", "day").agg(F.coalesce(F.sum("q"), F.lit(0)).alias("units")).checkpoint()
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return daily.select("ProductName", F.col("day").alias("forecast_day"), F.col("units").cast("double").alias("units_forecast"))
+    days = (last - first).days + 1
+    fade = 0.5 ** (1 / half_life_days)
+    weight = F.pow(F.lit(fade), F.date_diff(F.lit(last), "day"))
+    levels = daily.groupBy("ProductName").agg((F.sum(F.col("units") * weight) * (1 - fade) / (1 - fade**days)).alias("level"))
+
+    calendar = cleansed.sparkSession.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+    total = calendar.join(daily.groupBy("day").agg(F.sum("units").alias("units")), "day", "left").fillna(0, ["units"])
+    mean = total.agg(F.avg("units")).first()[0] or 1.0
+    weekday = total.groupBy(F.dayofweek("day").alias("weekday")).agg((F.avg("units") / mean).alias("by_weekday"))
+    month = total.groupBy(F.month("day").alias("month")).agg((F.avg("units") / mean).alias("by_month"))
+    horizon = cleansed.sparkSession.range(1, horizon_days + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("forecast_day"))
+    season = (
+        horizon.withColumns({"weekday": F.dayofweek("forecast_day"), "month": F.month("forecast_day")})
+        .join(weekday, "weekday", "left").join(month, "month", "left")
+        .select("forecast_day", (F.coalesce("by_weekday", F.lit(1.0)) * F.coalesce("by_month", F.lit(1.0))).alias("factor"))
     )
-    products = rows.select("ProductName").distinct()
-    horizon = products.select(
-        "ProductName", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("step")
-    ).select("ProductName", F.date_add(F.lit(last), F.col("step")).alias("forecast_day"))
-    horizon = horizon.withColumn("weekday", F.dayofweek("forecast_day"))
-    out = horizon.join(per_weekday, ["ProductName", "weekday"], "left")
-    return out.select(
-        "ProductName", "forecast_day", F.coalesce("units_forecast", F.lit(0.0)).alias("units_forecast")
+    # One row for each day of the horizon, so each product takes them as one array.
+    factors = season.agg(F.collect_list(F.struct("forecast_day", "factor"))).first()[0]
+    ahead = F.array(*[F.struct(F.lit(f["forecast_day"]).alias("forecast_day"), F.lit(f["factor"]).alias("factor")) for f in factors])
+    return levels.select("ProductName", "level", F.explode(ahead).alias("ahead")).select(
+        "ProductName", "ahead.forecast_day", F.greatest(F.lit(0.0), F.col("level") * F.col("ahead.factor")).alias("units_forecast")
     )

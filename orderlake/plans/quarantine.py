@@ -9,7 +9,7 @@ from orderlake.operators import quality
 from orderlake.schema import ORDER_COLUMNS
 from orderlake.session import output_root
 from orderlake.sinks.writers import write_csv_folder
-from orderlake.sources.tables import read_order_lines, spread_small_input
+from orderlake.sources.tables import read_order_lines
 
 
 def split_and_land(raw: DataFrame, good_path: str, quarantine_path: str) -> DataFrame:
@@ -29,5 +29,5 @@ def split_and_land(raw: DataFrame, good_path: str, quarantine_path: str) -> Data
 def quarantine_bad_order_lines(spark: SparkSession, source_dir: str, dest_root: str | None = None) -> DataFrame:
     """Validate each raw line; land good ones and set bad ones aside."""
     root = dest_root or f"{output_root(spark)}/folders"
-    raw = spread_small_input(read_order_lines(spark, source_dir))
+    raw = read_order_lines(spark, source_dir)
     return split_and_land(raw, f"{root}/raw_valid", f"{root}/quarantine")

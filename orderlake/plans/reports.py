@@ -12,12 +12,12 @@ from orderlake.operators import cleanse as _cleanse
 from orderlake.operators import analytics
 from orderlake.operators import curate as _curate
 from orderlake.operators import baskets, quality, segments, sketches, timeseries
-from orderlake.sources.tables import read_order_lines, spread_small_input
+from orderlake.sources.tables import read_order_lines
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw export lines, spread over the cores if the table has few splits."""
-    return spread_small_input(read_order_lines(spark, source_dir))
+    """The raw export lines."""
+    return read_order_lines(spark, source_dir)
 
 
 def cleansed_from(spark: SparkSession, source_dir: str) -> DataFrame:

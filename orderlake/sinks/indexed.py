@@ -31,12 +31,8 @@ def write_indexed_csv(
     index ranges in name order.
     """
     segment = (restart_by,) if restart_by else ()
-    indexed, in_order = indexed_in_order(df, order, _INDEX, segment, partitions)
+    indexed = indexed_in_order(df, order, _INDEX, segment, partitions)
     indexed = indexed.select(_INDEX, *[F.col(f"`{c}`") for c in df.columns])
-    if not in_order:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keys = ([restart_by] if restart_by else []) + [_INDEX]
-        indexed = indexed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     indexed.toDF("", *df.columns).write.mode("overwrite").options(**CSV_OPTIONS).option(
         "dateFormat", "yyyy-MM-dd"
     ).csv(path)

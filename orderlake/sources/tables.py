@@ -4,29 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.schema import ORDER_COLUMNS
 
+INPUT_PARTITIONS = "spark.orderlake.input.partitions"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder`` (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan has fewer splits than cores.
+def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw order lines: the twelve export columns as nullable text.
 
-    A table stored as a few large row groups is read by a few tasks, which
-    would then also run every row-level step and the map side of the first
-    aggregation alone. A table with at least as many splits as the cluster
-    has cores is returned unchanged, so large inputs pay no extra shuffle.
+    A table stored as one large row group is read by one task. Where that is so, set
+    ``spark.orderlake.input.partitions`` to deal its rows out to so many.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw order lines: the twelve export columns as nullable text."""
     df = read_table(spark, folder, "order_lines")
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    if partitions:
+        df = df.repartition(int(partitions))
     extra = [c for c in df.columns if c not in ORDER_COLUMNS]
     return df.select(*ORDER_COLUMNS, *extra)
 

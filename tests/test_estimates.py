@@ -67,3 +67,31 @@ def test_stratified_sample(curated):
     for r in got:
         assert r.lines == exact[r.Category]
         assert abs(r.sampled - 0.01 * r.lines) <= 4 * math.sqrt(0.0099 * r.lines)
+
+
+def test_forecast_beats_recent_weekday_mean(spark, small_dir):
+    """Held out: the last 28 days. The rule to beat is the weekday's mean over the eight weeks before."""
+    import datetime as dt
+
+    import numpy as np
+
+    from orderlake.operators.analytics import order_day
+    from orderlake.operators.timeseries import product_demand_forecast
+    from orderlake.plans.reports import cleansed_from
+
+    lines = cleansed_from(spark, small_dir)
+    lines = lines.withColumn("day", order_day(lines))
+    last = lines.agg(F.max("day")).first()[0]
+    cut = last - dt.timedelta(days=28)
+    daily = {(r.ProductName, r.day): r.q or 0 for r in lines.where("ProductName is not null and day is not null").groupBy("ProductName", "day").agg(F.sum("OrderQuantity").alias("q")).collect()}
+    ours = product_demand_forecast(lines.where(F.col("day") <= cut).drop("day")).collect()
+    start = max(d for _, d in daily if d <= cut)
+    assert {(r.forecast_day - start).days for r in ours} == set(range(1, 29))
+    errors = []
+    for r in ours:
+        real = daily.get((r.ProductName, r.forecast_day), 0)
+        back = [r.forecast_day - dt.timedelta(days=7 * w) for w in range(1, 13)]
+        rule = np.mean([daily.get((r.ProductName, d), 0) for d in [d for d in back if d <= start][:8]])
+        errors.append(((r.units_forecast - real) ** 2, (rule - real) ** 2))
+    mine, simple = np.mean(errors, 0)
+    assert mine < simple

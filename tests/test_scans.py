@@ -44,14 +44,12 @@ def test_indexed_csv_restarts_per_group(spark, scratch):
         assert list(grp.x) == sorted(grp.x)
 
 
-def test_row_index_without_broadcast(spark):
+def test_row_index(spark):
     from orderlake.operators.scans import indexed_in_order
 
     df = spark.range(0, 500).select((F.col("id") % 4).alias("g"), (F.col("id") * 13 % 500).alias("x"))
-    for limit in [0, 10_000]:
-        out, in_order = indexed_in_order(df, [F.col("x")], "i", ("g",), partitions=5, broadcast_limit=limit)
-        assert in_order == (limit > 0)
-        for g in range(4):
-            xs = sorted(r.x for r in out.where(F.col("g") == g).collect())
-            got = {r.x: r.i for r in out.where(F.col("g") == g).collect()}
-            assert [got[x] for x in xs] == list(range(len(xs)))
+    out = indexed_in_order(df, [F.col("x")], "i", ("g",), partitions=5)
+    for g in range(4):
+        rows = out.where(F.col("g") == g).collect()
+        got = {r.x: r.i for r in rows}
+        assert [got[x] for x in sorted(got)] == list(range(len(rows)))

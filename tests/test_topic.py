@@ -135,3 +135,17 @@ def test_staged_ingest_lands_each_line_once(spark, odd_dir, scratch):
     assert ok, why
     ok, why = same_rows(latest_totals(spark, paths).collect(), topic.topic_running_product_totals(spark, odd_dir).collect())
     assert ok, why
+
+
+def test_interleaved_files_land_every_record_once(spark, scratch, odd_dir):
+    """Part files whose offsets interleave, one per micro-batch, and one file again."""
+    table = pq.read_table(os.path.join(odd_dir, "topic_messages.parquet")).slice(0, 400)
+    feed = os.path.join(scratch, "topic")
+    os.makedirs(feed)
+    for k, part in enumerate([0, 1, 2, 0]):
+        pq.write_table(table.filter(pa.array([i % 3 == part for i in range(table.num_rows)])), os.path.join(feed, f"topic_messages_{k}.parquet"))
+    paths = IngestPaths(os.path.join(scratch, "out"))
+    run_ingest(read_topic_stream(spark, feed, files_per_batch=1), paths)
+    keys = ["topic", "partition", "offset"]
+    got = sorted(map(tuple, landed(spark, paths.messages).select(*keys).collect()))
+    assert got == sorted({tuple(r[k] for k in keys) for r in table.select(keys).to_pylist()})
