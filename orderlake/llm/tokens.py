@@ -13,7 +13,7 @@ import json
 import os
 from bisect import bisect_right
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +32,10 @@ REMEMBERED, LONGEST = 1_000_000, 64
 
 
 class PrefixCounts(NamedTuple):
-    """``tokens[i]`` is the exact count of the text's first ``characters[i]`` characters; both begin with 0."""
+    """``tokens[i]`` is the exact count of the text's first ``characters[i]`` characters; both begin with 0.
+
+    There is an entry for the end of every piece, but for those within white space.
+    """
 
     characters: list[int]
     tokens: list[int]
@@ -71,7 +74,12 @@ class PieceCounter:
             if len(self.known) + len(found) > REMEMBERED:
                 self.known.clear()
             self.known.update((p, c) for p, c in found.items() if len(p) <= LONGEST)
-        return PrefixCounts(list(accumulate(map(len, pieces), initial=0)), list(accumulate(counts, initial=0)))
+        characters, tokens = list(accumulate(map(len, pieces), initial=0)), list(accumulate(counts, initial=0))
+        # White space before a word is cut in two; a text that ended there would have it whole.
+        blank = [i for i, p in enumerate(pieces) if p.isspace()]
+        for i in reversed([b for a, b in pairwise(blank) if b == a + 1 and b + 1 < len(pieces)]):
+            del characters[i + 1], tokens[i + 1]
+        return PrefixCounts(characters, tokens)
 
 
 @lru_cache(maxsize=2)

@@ -88,10 +88,10 @@ def run_hashes(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.uint64)
     begins = np.cumsum(lengths) - lengths
     inside = np.arange(len(values)) - np.repeat(begins, lengths)
+    weights = _WEIGHTS[inside & 0xFFFF]
     if int(lengths.max()) > len(_WEIGHTS):
-        weights = mix(_WEIGHTS[inside & 0xFFFF] + (inside >> 16).astype(np.uint64)) | np.uint64(1)
-    else:
-        weights = _WEIGHTS[inside]
+        far = np.flatnonzero(inside > 0xFFFF)
+        weights[far] = mix(weights[far] + (inside[far] >> 16).astype(np.uint64)) | np.uint64(1)
     weights *= values.astype(np.uint64) + np.uint64(1)
     return mix(np.add.reduceat(weights, begins) + lengths.astype(np.uint64))
 
