@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import decimal_number, exact_sum6
 from orderlake.schema import DEDUCTION_COLUMNS, NET
+from orderlake.session import staged
 
 
 def net_sales(df: DataFrame) -> "F.Column":
@@ -68,12 +69,12 @@ def rank_products_and_pairs(curated: DataFrame, k: int = 10) -> tuple[DataFrame,
 
     Net and gross are summed exactly (as decimals) per product and category;
     the per-product sums are those pair sums added up, which is exact for
-    decimals, so the curated rows are shuffled once for both rankings.
+    decimals. The pair sums are stored, so the curated rows are read once for both.
     """
-    pairs = curated.groupBy("ProductName", "Category").agg(
+    pairs = staged(curated.groupBy("ProductName", "Category").agg(
         F.sum(F.col(NET).try_cast("decimal(28,6)")).alias("_net"),
         F.sum(F.col("SalesAmount").try_cast("decimal(28,6)")).alias("_gross"),
-    )
+    ))
     by_pair = top_by(
         pairs.select("ProductName", "Category", F.col("_net").cast("double").alias(NET)),
         ["ProductName", "Category"], NET, k,

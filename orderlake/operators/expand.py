@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import month_first_hyphen_date, month_first_slash_date
 from orderlake.functions.forms import parse_order_number
 from orderlake.functions.numbers import decimal_number, finite_number
+from orderlake.functions.text import clean_text
 from orderlake.schema import ORDER_COLUMNS
 
 
@@ -29,12 +30,40 @@ def square_pyramidal(g: Column) -> Column:
     return (g * (g + 1) * (2 * g + 1) / 6).cast("int")
 
 
+def readings() -> dict[str, Column]:
+    """What the expansion reads from each column that it shifts and that has a strict form."""
+    return {
+        "OrderNumber": parse_order_number(F.col("OrderNumber")),
+        "Orderdate": month_first_slash_date("Orderdate", trim=True),
+        "Duedate": month_first_hyphen_date("Duedate", trim=True),
+        "Shipdate": month_first_hyphen_date("Shipdate", trim=True),
+    }
+
+
+def first_unreadable() -> Column:
+    """The first column, in export order, that the expansion can't read, else NULL: an order
+    number that is missing or no 64-bit integer, or a date that is there but malformed."""
+    bad = [
+        F.when(value.isNull() & (F.lit(c == "OrderNumber") | clean_text(c).isNotNull()), F.lit(c))
+        for c, value in readings().items()
+    ]
+    return F.coalesce(*bad)
+
+
+def require_readable(orders: DataFrame) -> DataFrame:
+    """``orders``, raising an error at the first row with a value that the expansion can't read."""
+    bad = first_unreadable()
+    failed = F.raise_error(F.concat(F.lit("can't expand order line: malformed "), bad))
+    return orders.where(F.when(bad.isNotNull(), failed.cast("boolean")).otherwise(F.lit(True)))
+
+
 def expand_orders(
     orders: DataFrame,
     generations: int = 2,
     order_step: int = 1000,
     price_step: int = 500,
     keep_source_number: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """The table plus ``generations`` shifted copies: (generations + 1) rows per row.
 
@@ -42,7 +71,10 @@ def expand_orders(
     OrderNumber re-prefixed ``SO`` (no padding), UnitPrice a double and the
     three dates as dates; unparseable values are NULL. The other seven
     columns pass through unchanged. An order number too large to shift is NULL.
+    With ``strict`` a malformed order number or date stops the job instead.
     """
+    if strict:
+        orders = require_readable(orders)
     g = F.col("generation")
     t = triangular(g)
     source = parse_order_number(F.col("OrderNumber"))

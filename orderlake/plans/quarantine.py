@@ -7,27 +7,23 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import quality
 from orderlake.schema import ORDER_COLUMNS
-from orderlake.session import output_root
-from orderlake.sinks.writers import write_csv_folder
+from orderlake.sinks.publish import QUARANTINE, RAW, Destinations, publish
 from orderlake.sources.tables import read_order_lines
 
 
-def split_and_land(raw: DataFrame, good_path: str, quarantine_path: str) -> DataFrame:
-    """Write good lines to ``good_path`` (raw layer, CSV) and bad lines with
-    ``bad_column`` to ``quarantine_path`` (Parquet); return every line with
-    its ``bad_column``.
+def split_and_land(raw: DataFrame, dest: Destinations) -> DataFrame:
+    """Publish good lines as the raw layer and bad ones, with ``bad_column``, as the
+    catalog table ``quarantine``; return every line with its ``bad_column``.
 
     Validation is a row-level projection of a stable scan, so each write
     re-reads the input rather than caching it.
     """
     checked = quality.quarantine_bad_order_lines(raw)
-    write_csv_folder(checked.where(F.col("bad_column").isNull()).select(*ORDER_COLUMNS), good_path)
-    checked.where(F.col("bad_column").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    publish(checked.where(F.col("bad_column").isNull()).select(*ORDER_COLUMNS), RAW, dest, stabilize=False)
+    publish(checked.where(F.col("bad_column").isNotNull()), QUARANTINE, dest, stabilize=False)
     return checked
 
 
-def quarantine_bad_order_lines(spark: SparkSession, source_dir: str, dest_root: str | None = None) -> DataFrame:
+def quarantine_bad_order_lines(spark: SparkSession, source_dir: str, dest: Destinations | None = None) -> DataFrame:
     """Validate each raw line; land good ones and set bad ones aside."""
-    root = dest_root or f"{output_root(spark)}/folders"
-    raw = read_order_lines(spark, source_dir)
-    return split_and_land(raw, f"{root}/raw_valid", f"{root}/quarantine")
+    return split_and_land(read_order_lines(spark, source_dir), dest or Destinations.for_session(spark))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import cleanse as _cleanse
 from orderlake.operators import analytics
 from orderlake.operators import curate as _curate
-from orderlake.operators import baskets, quality, segments, sketches, timeseries
+from orderlake.operators import baskets, products, quality, segments, sketches, timeseries
 from orderlake.sources.tables import read_order_lines
 
 
@@ -143,3 +143,13 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_dates_day_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """The export with its three dates read day-first."""
     return _cleanse.parse_dates_day_first(raw_lines(spark, source_dir))
+
+
+def product_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned units as a share of units sold per product and month."""
+    return products.product_return_rate(cleansed_from(spark, source_dir))
+
+
+def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per product, whatever the case and spacing of its name."""
+    return products.product_master(cleansed_from(spark, source_dir))

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "orderlake", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -58,6 +58,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet below the checkpoint folder, and read from there.
+
+    Later reads take only the columns they need. The files stay as long as the
+    checkpoint folder does, since the result is read from them.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs publish when no destination is given.
 
