@@ -19,6 +19,7 @@ from orderlake.functions.numbers import decimal_number, finite_number, nan_skipp
 from orderlake.operators.curate import top_by
 from orderlake.operators.scans import ordered_running_sum
 from orderlake.schema import NET
+from orderlake.session import staged
 
 
 def order_day(df: DataFrame) -> "F.Column":
@@ -183,6 +184,36 @@ def late_shipments(curated: DataFrame) -> DataFrame:
     )
 
 
+def open_lines_by_day(curated: DataFrame) -> DataFrame:
+    """Per category and day: lines ordered but not yet shipped, and their gross sales.
+
+    A line is open from its order day to the day before its ship day; without one it stays
+    open. Every category has every day from the first order day to the last. Lines are first
+    counted by category and days; the running sums then go over one row for each day.
+    """
+    lines = with_days(curated).groupBy("Category", "order_day", "ship_day").agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum(F.col("SalesAmount").try_cast("decimal(28,6)")), F.lit(0)).alias("gross")
+    )
+    lines = staged(lines)
+    spans = lines.groupBy("Category").agg(F.min("order_day").alias("first"), F.max("order_day").alias("last"))
+    whole = Window.partitionBy()
+    days = F.sequence(F.min("first").over(whole), F.max("last").over(whole))
+    calendar = spans.select("Category", days.alias("days")).select("Category", F.explode("days").alias("day"), F.lit(1).alias("listed"))
+    opened = lines.where("order_day < ship_day or (order_day is not null and ship_day is null)")
+    changes = F.array(
+        F.struct(F.col("order_day").alias("day"), F.col("lines"), F.col("gross")),
+        F.struct(F.col("ship_day").alias("day"), (-F.col("lines")).alias("lines"), (-F.col("gross")).alias("gross")),
+    )
+    moves = opened.select("Category", F.inline(changes)).where("day is not null")
+    daily = calendar.unionByName(moves, allowMissingColumns=True).groupBy("Category", "day").agg(
+        F.max("listed").alias("listed"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), F.coalesce(F.sum("gross"), F.lit(0)).alias("gross")
+    )
+    so_far = Window.partitionBy("Category").orderBy("day")
+    return daily.where("listed = 1").select(
+        "Category", "day", F.sum("lines").over(so_far).alias("open_lines"), F.sum("gross").over(so_far).cast("double").alias("open_gross")
+    )
+
+
 def unshipped_lines(curated: DataFrame) -> DataFrame:
     """Per category: lines without a ship date, lines whose ship date is unreadable, and the unshipped gross."""
     ship_day = month_first_hyphen_date("Shipdate")

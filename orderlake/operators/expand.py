@@ -64,10 +64,11 @@ def expand_orders(
     price_step: int = 500,
     keep_source_number: bool = False,
     strict: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The table plus ``generations`` shifted copies: (generations + 1) rows per row.
 
-    Columns: ``generation`` then the twelve order-line columns, with
+    Columns: ``generation``, those named in ``keep``, then the twelve order-line columns, with
     OrderNumber re-prefixed ``SO`` (no padding), UnitPrice a double and the
     three dates as dates; unparseable values are NULL. The other seven
     columns pass through unchanged. An order number too large to shift is NULL.
@@ -80,6 +81,7 @@ def expand_orders(
     source = parse_order_number(F.col("OrderNumber"))
     gens = orders.select(
         F.explode(F.sequence(F.lit(0), F.lit(generations))).alias("generation"),
+        *keep,
         *ORDER_COLUMNS,
         source.alias("source_number"),
     )
@@ -90,7 +92,7 @@ def expand_orders(
         "Duedate": F.date_add(month_first_hyphen_date("Duedate", trim=True), t),
         "Shipdate": F.date_add(month_first_hyphen_date("Shipdate", trim=True), square_pyramidal(g)),
     }
-    cols = [g.cast("int").alias("generation")] + [out.get(c, F.col(c)).alias(c) for c in ORDER_COLUMNS]
+    cols = [g.cast("int").alias("generation"), *keep] + [out.get(c, F.col(c)).alias(c) for c in ORDER_COLUMNS]
     if keep_source_number:
         cols.append("source_number")
     return gens.select(*cols)

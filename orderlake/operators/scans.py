@@ -134,10 +134,3 @@ def indexed_in_order(
     joined = ranged.join(F.broadcast(shifts), on, "inner")
     cols = [F.col(f"`{c}`") for c in df.columns]
     return joined.select(*cols, (F.col("_local") + F.col("_shift")).alias(out))
-
-
-def ordered_row_index(
-    df: DataFrame, order: list[Column], out: str, segment: tuple[str, ...] = (), partitions: int | None = None
-) -> DataFrame:
-    """0-based position of each row in ``order``, restarting in each segment."""
-    return indexed_in_order(df, order, out, segment, partitions)

@@ -63,6 +63,7 @@ category_year_cube = _curated_report(analytics.category_year_cube)
 category_year_pivot = _curated_report(analytics.category_year_pivot)
 ship_delay_stats = _curated_report(analytics.ship_delay_stats)
 late_shipments = _curated_report(analytics.late_shipments)
+open_lines_by_day = _curated_report(analytics.open_lines_by_day)
 unshipped_lines = _curated_report(analytics.unshipped_lines)
 negative_net_lines = _curated_report(analytics.negative_net_lines)
 order_totals = _curated_report(analytics.order_totals)

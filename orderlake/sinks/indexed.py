@@ -1,38 +1,18 @@
-"""CSV with a leading, unnamed, 0-based row index.
-
-The index is a row position in a total order, restarting in each value of
-``restart_by``. It is computed from range partitions and carried per-partition
-counts (see :func:`orderlake.operators.scans.indexed_in_order`) rather than a
-window over all rows, and the range-ordered partitions are written as they
-are, so the part files, read in name order, list the rows in index order.
-"""
+"""CSV with a leading, unnamed row index."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from orderlake.operators.scans import indexed_in_order
 from orderlake.sinks.writers import CSV_OPTIONS
 
-_INDEX = "_row_index"
-
 
-def write_indexed_csv(
-    df: DataFrame,
-    path: str,
-    order: list[Column],
-    restart_by: str | None = None,
-    partitions: int | None = None,
-) -> None:
-    """Replace ``path`` with headed CSV whose first, unnamed column is the row index.
+def write_indexed_csv(df: DataFrame, path: str, index: str) -> None:
+    """Replace ``path`` with headed CSV whose first, unnamed column is the column ``index``.
 
-    Dates are written ISO (``yyyy-MM-dd``). Part files hold consecutive
-    index ranges in name order.
+    Dates are written ISO (``yyyy-MM-dd``). Rows are written where they are, so the part
+    files need not list them in order of the index.
     """
-    segment = (restart_by,) if restart_by else ()
-    indexed = indexed_in_order(df, order, _INDEX, segment, partitions)
-    indexed = indexed.select(_INDEX, *[F.col(f"`{c}`") for c in df.columns])
-    indexed.toDF("", *df.columns).write.mode("overwrite").options(**CSV_OPTIONS).option(
-        "dateFormat", "yyyy-MM-dd"
-    ).csv(path)
+    others = [c for c in df.columns if c != index]
+    named = df.select(index, *others).toDF("", *others)
+    named.write.mode("overwrite").options(**CSV_OPTIONS).option("dateFormat", "yyyy-MM-dd").csv(path)

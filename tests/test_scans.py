@@ -8,7 +8,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from orderlake.operators.scans import ordered_scan
-from orderlake.sinks.indexed import write_indexed_csv
+from orderlake.plans.expansion import expand_and_export
+from orderlake.schema import ORDER_COLUMNS, ORDER_TEXT_SCHEMA
+from orderlake.sources.tables import read_numbered_order_lines
 
 
 def test_scans_match_sequential(spark):
@@ -33,15 +35,21 @@ def test_scans_match_sequential(spark):
                 state[seg] = after
 
 
-def test_indexed_csv_restarts_per_group(spark, scratch):
-    df = spark.range(0, 1000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 1000).alias("x"))
-    write_indexed_csv(df, os.path.join(scratch, "out"), [F.col("x")], restart_by="g", partitions=6)
-    parts = [pd.read_csv(f) for f in sorted(glob.glob(os.path.join(scratch, "out", "part-*.csv")))]
-    data = pd.concat(parts)
-    assert list(data.columns)[0].startswith("Unnamed")
-    for g, grp in data.groupby("g", sort=False):
-        assert list(grp.iloc[:, 0]) == list(range(len(grp)))
-        assert list(grp.x) == sorted(grp.x)
+def test_expansion_is_indexed_in_input_order(spark, scratch):
+    # Made-up lines in two files; the names say where each stands.
+    for part in range(2):
+        rows = [tuple("SO1" if c == "OrderNumber" else f"{part}-{i:03}" if c == "ProductName" else None for c in ORDER_COLUMNS) for i in range(200)]
+        spark.createDataFrame(rows, ORDER_TEXT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "order_lines.parquet"))
+    numbered = read_numbered_order_lines(spark, scratch)
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().toString()
+    expand_and_export(numbered, os.path.join(scratch, "out"), 2)
+    data = pd.concat([pd.read_csv(f) for f in glob.glob(os.path.join(scratch, "out", "part-*.csv"))])
+    assert list(data.columns)[0].startswith("Unnamed") and len(data) == 1200
+    for _, grp in data.groupby("generation"):
+        grp = grp.sort_values(grp.columns[0])
+        assert list(grp.iloc[:, 0]) == list(range(400))
+        names = list(grp.ProductName)
+        assert names[:200] == sorted(names[:200]) and names[200:] == sorted(names[200:])
 
 
 def test_row_index(spark):
