@@ -22,7 +22,7 @@ from orderlake.llm.batches import bound_batches, text_function
 from orderlake.llm.words import TextSlice, find, run_hashes, sums, text_slices
 from orderlake.session import ensure_checkpoint_dir
 
-#: Texts the model learns from, for each language at most, and characters read of them in all.
+#: Texts the model learns from, for each language about so many at most.
 SAMPLE_TEXTS = 2000
 #: Words, and character runs of each length, kept for each language.
 KNOWN_WORDS, KNOWN_RUNS = 20_000, 5_000

@@ -154,8 +154,9 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     ``text_hash`` is ``xxhash64`` of the text, ``class`` a number that all texts
     of a class share. Two texts are linked if at least ``similarity`` of their
     distinct five-word shingles, in lower case and without punctuation, are
-    common to both; a class holds all texts that links connect. Texts without a
-    word, and nulls, are in no class. Repeated rows count once.
+    common to both; a class holds all texts that links connect. As texts meet only
+    their buckets' central members, a link between two outlying ones can be missed.
+    Texts without a word, and nulls, are in no class. Repeated rows count once.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
