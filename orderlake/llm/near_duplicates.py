@@ -1,10 +1,9 @@
-"""Near-duplicate documents by weighted min-hashing.
+"""Near-duplicate documents by min-hashing.
 
-Every text becomes its set of five-word shingles, weighted by how often each
-occurs (1 + ln n). A shingle is a Poisson process whose arrivals fall into
+Every text becomes its set of distinct five-word shingles. A shingle is a Poisson process whose arrivals fall into
 random slots; a slot keeps the shingle that arrives first, and a text is done
 once the next arrival of every shingle comes after its fullest slots. The share
-of equal slots estimates the probability Jaccard similarity of two texts.
+of equal slots estimates the Jaccard similarity of two sets.
 
 Four slots make a band. Texts that share a band are compared, not all with all:
 each meets only the bucket's most central members, those that share the largest
@@ -32,8 +31,8 @@ BANDS, BAND_SLOTS = 20, 4
 SLOTS = BANDS * BAND_SLOTS
 #: Texts of a bucket that all its members are compared with.
 CENTRES = 8
-#: A pair this far below the wanted similarity by its slots (over four standard deviations) isn't verified.
-SLACK = 0.2
+#: A pair this far below the wanted similarity by its slots isn't verified; a link has a chance below 1 in 10**8 of that.
+SLACK = 0.3
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _TAG = np.uint64(0xFFFFFFFF)
@@ -66,21 +65,20 @@ def distinct_shingles(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray
     return (keys[new] >> rest).astype(np.int64), keys[new] << bits >> np.uint64(16), np.diff(np.append(new, len(keys)))
 
 
-def first_arrivals(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int) -> np.ndarray:
+def first_arrivals(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray:
     """Slots of each text: the 32-bit tag of the shingle that arrives first."""
-    weight = 1 + np.log(count)
     state = mix(shingle)
     tag = state & _TAG
     time = np.zeros(len(text))
     best = np.full(texts * SLOTS, np.uint64(2**64 - 1))
     while len(text):
         state = mix(state + _STEP)
-        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weight
+        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
         slot = (mix(state ^ _STEP) % np.uint64(SLOTS)).astype(np.int64)
         arrival = (time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | tag
         np.minimum.at(best, text * SLOTS + slot, arrival)
         more = arrival < best.reshape(texts, SLOTS).max(1)[text]
-        text, weight, state, tag, time = text[more], weight[more], state[more], tag[more], time[more]
+        text, state, tag, time = text[more], state[more], tag[more], time[more]
     return (best & _TAG).astype(np.uint32).reshape(texts, SLOTS)
 
 
@@ -96,9 +94,9 @@ def sketch(texts: pa.Array) -> pa.Array:
     for piece in text_slices(texts):
         words = split_words(piece)
         hashes, first = shingle_hashes(words)
-        text, shingle, count = distinct_shingles(hashes, first)
+        text, shingle, _ = distinct_shingles(hashes, first)
         n = len(first) - 1
-        slots = first_arrivals(text, shingle, count, n)
+        slots = first_arrivals(text, shingle, n)
         some = np.diff(first) > 0
         content = np.zeros(n, np.uint64)
         weights = mix(words.hashes + (np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts)).astype(np.uint64) * _STEP)
@@ -125,7 +123,7 @@ def shingle_set(texts: pa.Array) -> pa.Array:
 
 @text_function(T.DoubleType())
 def equal_slots(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Share of equal slots: the estimated probability Jaccard similarity."""
+    """Share of equal slots: the estimated Jaccard similarity."""
     x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint32).reshape(-1, SLOTS) for v in (a, b))
     return pa.array((x == y).mean(1))
 
