@@ -1,15 +1,17 @@
 """Near-duplicate documents by min-hashing.
 
-Every text becomes its set of distinct five-word shingles. A shingle is a Poisson process whose arrivals fall into
-random slots; a slot keeps the shingle that arrives first, and a text is done
-once the next arrival of every shingle comes after its fullest slots. The share
-of equal slots estimates the Jaccard similarity of two sets.
-
-Four slots make a band. Texts that share a band are compared, not all with all:
-each meets only the bucket's most central members, those that share the largest
-buckets over all bands. Work thus grows with the number of texts, also where
-thousands are variants of one another. Pairs whose estimate is high enough are
-verified on their whole shingle sets, and verified pairs are joined into classes.
+Every text becomes its set of distinct five-word shingles. A shingle is a Poisson
+process whose arrivals fall into random slots; a slot keeps the shingle that arrives
+first, and a text is done once the next arrival of every shingle comes after its
+fullest slots. The share of equal slots estimates the Jaccard similarity of two sets.
+
+Four slots make a band, and texts that share a band can be near-duplicates. Each first
+meets its bucket's most central members, those that share the largest buckets over all
+bands. Pairs whose estimate is high enough are verified on their whole shingle sets,
+and verified pairs are joined into classes. That joins most of a group of thousands of
+variants without comparing all with all. Where a large bucket still holds several
+classes, their members are compared across classes; pairs that can't be similar enough,
+as they share none of their rarest shingles, are never made.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 20, 4
 SLOTS = BANDS * BAND_SLOTS
-#: Texts of a bucket that all its members are compared with.
+#: Texts of a bucket that all its members are compared with first.
 CENTRES = 8
 #: A pair this far below the wanted similarity by its slots isn't verified; a link has a chance below 1 in 10**8 of that.
 SLACK = 0.3
@@ -128,62 +130,100 @@ def equal_slots(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(1))
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a < b) of contents that share a band, of each bucket those with its most central members.
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """(bucket, content, members) of all buckets with more than one content.
 
     ``sketches`` has content and bands; rows of the same content count once.
     """
     rows = sketches.select("content", F.explode("bands").alias("bucket")).distinct()
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    rows = rows.join(sizes, "bucket").checkpoint()
-    central = rows.groupBy("content").agg(F.sum(F.log("members")).alias("central"))
+    return rows.join(sizes, "bucket")
+
+
+def central_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a < b) of each bucket's members with its most central ones: all its pairs, unless it is large."""
+    central = buckets.groupBy("content").agg(F.sum(F.log("members")).alias("central"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("central"), "content"))
-    centres = rows.join(central, "content").withColumn("rank", rank).where(F.col("rank") <= CENTRES)
+    centres = buckets.join(central, "content").withColumn("rank", rank).where(F.col("rank") <= CENTRES)
     centres = centres.groupBy("bucket").agg(F.collect_list("content").alias("centres"))
     # A text meets the same centres in many buckets, so they are gathered before they become rows.
-    met = rows.join(centres, "bucket").groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+    met = buckets.join(centres, "bucket").groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
     pairs = met.select("content", F.explode("centres").alias("centre")).where("content != centre")
     return pairs.select(F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b")).distinct()
 
 
+def divided_members(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """(content, class) of the members of large buckets that hold more than one class."""
+    large = buckets.where(F.col("members") > CENTRES + 1).join(classes, "content", "left")
+    large = large.select("bucket", "content", F.coalesce("class", "content").alias("class"))
+    divided = large.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    return large.join(divided, "bucket").select("content", "class").distinct()
+
+
+def possible_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of contents of different classes, without those whose shingles rule out ``similarity``.
+
+    ``sets`` has content, class and shingles. With all shingles in one order, two similar
+    sets share one among the first of both, and enough can follow it in both. The order
+    begins with shingles that only one class has, then come rare ones, so few pairs remain.
+    """
+    rows = sets.select("content", "class", F.explode("shingles").alias("shingle"))
+    held = rows.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("mixed"), F.count("*").alias("holders"))
+    ordered = rows.join(held, "shingle").groupBy("content", "class").agg(F.sort_array(F.collect_list(F.struct("mixed", "holders", "shingle"))).alias("all"))
+    size = F.size("all")
+    # Rounding may only make the beginning longer.
+    first = F.slice("all", F.lit(1), (size - F.ceil(size * similarity - 1e-6) + 1).cast("int"))
+    begins = ordered.select("content", "class", size.alias("size"), F.posexplode(first).alias("place", "s")).where("s.mixed")
+    begins = begins.select(F.col("s.shingle").alias("shingle"), "content", "class", "size", (F.col("size") - F.col("place")).alias("left")).checkpoint()
+    a, b = begins.alias("a"), begins.alias("b")
+    needed = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
+    fits = (F.col("a.class") < F.col("b.class")) & (F.least("a.left", "b.left") >= needed)
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits).select(F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingles in ``sets`` (id, shingles) are similar enough."""
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
+    return both.where(common >= similarity * (F.size("shingles_a") + F.size("shingles_b") - common)).select("a", "b")
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicate texts: one row (text_hash, class) for each distinct text with words.
 
     ``text_hash`` is ``xxhash64`` of the text, ``class`` a number that all texts
     of a class share. Two texts are linked if at least ``similarity`` of their
     distinct five-word shingles, in lower case and without punctuation, are
-    common to both; a class holds all texts that links connect. As texts meet only
-    their buckets' central members, a link between two outlying ones can be missed.
+    common to both; a class holds all texts that links connect. A link of 0.8 shares
+    no band, and is missed, with a chance of 3 in 100,000.
     Texts without a word, and nulls, are in no class. Repeated rows count once.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
     known = texts.select("text_hash", sketch("text").alias("s")).select("text_hash", "s.*").where("content is not null").checkpoint()
-    pairs = candidate_pairs(known).checkpoint()
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    one = known.join(paired, "content").groupBy("content").agg(F.min(F.struct("text_hash", "slots")).alias("one"))
-    side = lambda n: one.select(F.col("content").alias(n), F.col("one.slots").alias(f"slots_{n}"), F.col("one.text_hash").alias(f"hash_{n}"))
-    near = (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(equal_slots("slots_a", "slots_b") >= similarity - SLACK)
-        .select("a", "b", "hash_a", "hash_b")
-        .checkpoint()
-    )
-    wanted = near.select(F.explode(F.array("hash_a", "hash_b")).alias("text_hash")).distinct()
-    sets = texts.join(wanted, "text_hash").dropDuplicates(["text_hash"]).select("text_hash", shingle_set("text").alias("shingles"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    links = (
-        near.join(sets.toDF("hash_a", "shingles_a"), "hash_a")
-        .join(sets.toDF("hash_b", "shingles_b"), "hash_b")
-        .where(common >= similarity * (F.size("shingles_a") + F.size("shingles_b") - common))
-        .select("a", "b")
-    )
-    joined = connected_components(links).toDF("content", "class")
-    return (
-        known.select("text_hash", "content").distinct()
-        .join(joined, "content", "left")
-        .select("text_hash", F.coalesce("class", "content").alias("class"))
-    )
+    buckets = shared_buckets(known).checkpoint()
+    pairs = central_pairs(buckets).checkpoint()
+    one = known.join(buckets.select("content").distinct(), "content").groupBy("content").agg(F.min(F.struct("text_hash", "slots")).alias("one"))
+    one = one.select("content", "one.*").checkpoint()
+
+    def shingles_of(contents: DataFrame) -> DataFrame:
+        wanted = contents.join(one.select("content", "text_hash"), "content")
+        return texts.join(wanted, "text_hash").dropDuplicates(["text_hash"]).select(*contents.columns, shingle_set("text").alias("shingles"))
+
+    side = lambda n: one.select(F.col("content").alias(n), F.col("slots").alias(f"slots_{n}"))
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(equal_slots("slots_a", "slots_b") >= similarity - SLACK).select("a", "b").checkpoint()
+    paired = near.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    classes = connected_components(similar_pairs(near, shingles_of(paired), similarity)).toDF("content", "class").checkpoint()
+
+    divided = shingles_of(divided_members(buckets, classes)).checkpoint()
+    found = known.select("text_hash", "content").distinct().join(classes, "content", "left")
+    found = found.select("text_hash", F.coalesce("class", "content").alias("class"))
+    if divided.isEmpty():
+        return found
+    links = similar_pairs(possible_pairs(divided, similarity), divided.select("content", "shingles"), similarity)
+    label = lambda n: divided.select(F.col("content").alias(n), F.col("class").alias(f"class_{n}"))
+    joined = connected_components(links.join(label("a"), "a").join(label("b"), "b").select("class_a", "class_b")).toDF("class", "whole")
+    return found.join(joined, "class", "left").select("text_hash", F.coalesce("whole", "class").alias("class"))
 
 
 def with_class_ids(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
