@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontaminate, language, licenses, lines, mixing, near_duplicates, quality, tokens, toxicity, urls
+from orderlake.llm import decontaminate, language, licenses, lines, mixing, near_duplicates, phrases, quality, tokens, toxicity, urls
 from orderlake.sources.tables import read_table
 
 
@@ -92,3 +92,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     found = licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
     joined = [F.array_join(f"license.{c}", ",").alias(n) for c, n in (("families", "base_labels"), ("labels", "labels"))]
     return found.select("doc_id", "license.n_words", F.col("license.n_family").alias("n_base"), "license.first_word", "license.last_word", *joined, "license.score")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest fixed phrases of each language."""
+    return phrases.find_phrases(read_table(spark, folder, "documents").select("text", "lang"))
