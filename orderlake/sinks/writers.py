@@ -99,3 +99,11 @@ def write_warehouse_table(df: DataFrame, table: str, warehouse: Warehouse, singl
         writer.save(f"{warehouse.path_root.rstrip('/')}/{table}")
     else:
         writer.option("dbtable", table).save()
+
+
+def read_warehouse_table(spark, table: str, warehouse: Warehouse) -> DataFrame:
+    """Read back a table written by :func:`write_warehouse_table`."""
+    reader = spark.read.format(warehouse.fmt).options(**warehouse.options)
+    if warehouse.path_root:
+        return from_written(reader.load(f"{warehouse.path_root.rstrip('/')}/{table}"))
+    return from_written(reader.option("dbtable", table).load())
