@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import cleanse as _cleanse
 from orderlake.operators import analytics
 from orderlake.operators import curate as _curate
-from orderlake.operators import baskets, products, quality, segments, sketches, timeseries
+from orderlake.operators import baskets, communities, demand, prices, products, quality, segments, sketches, timeseries, typos
 from orderlake.sources.tables import read_order_lines
 
 
@@ -129,6 +129,10 @@ product_pairs_in_orders = _curated_report(baskets.product_pairs)
 frequent_itemsets = _curated_report(baskets.frequent_itemsets)
 association_rules = _curated_report(baskets.association_rules)
 product_segments = _curated_report(segments.product_segments)
+product_communities = _curated_report(communities.product_communities)
+demand_change_points = _curated_report(demand.demand_levels)
+product_name_typos = _curated_report(typos.alike_names)
+product_price_periods = _curated_report(prices.price_periods)
 
 
 def daily_net_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
