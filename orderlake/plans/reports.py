@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import cleanse as _cleanse
 from orderlake.operators import analytics
 from orderlake.operators import curate as _curate
-from orderlake.operators import baskets, communities, demand, prices, products, quality, segments, sketches, timeseries, typos
+from orderlake.operators import baskets, communities, demand, dependencies, prices, products, quality, segments, sketches, timeseries, typos
+from orderlake.schema import ORDER_COLUMNS
 from orderlake.sources.tables import read_order_lines
 
 
@@ -158,3 +159,8 @@ def product_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """One record per product, whatever the case and spacing of its name."""
     return products.product_master(cleansed_from(spark, source_dir))
+
+
+def export_column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the export that determine others, and how many lines break each rule."""
+    return dependencies.column_dependencies(read_order_lines(spark, source_dir), ORDER_COLUMNS)
