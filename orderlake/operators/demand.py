@@ -25,27 +25,31 @@ def demand_levels(curated: DataFrame) -> DataFrame:
 
     A day is a shift where the means of the SPAN days before it and from it on differ by more than five
     standard errors. Of shifts less than SPAN days apart only the greatest starts a new level, the earliest on a tie.
-    Sums are whole numbers, so the comparison is exact. Lines are first summed by day: what a
-    window sorts is a calendar, however often the product is sold.
+    Lines are first summed by day, so what a window sorts is a calendar, however often the product is sold.
+    Running sums give the sums of any span; they are whole numbers, so comparisons are exact.
     """
-    by_day = Window.partitionBy("ProductName").orderBy("day")
-    before, after = by_day.rowsBetween(-SPAN, -1), by_day.rowsBetween(0, SPAN - 1)
+    product = Window.partitionBy("ProductName")
+    by_day = product.orderBy("day")
     units = F.col("units").cast("decimal(16,0)")
-    sums = daily_units(curated).select(
-        "ProductName", "day", "units",
-        *[f(c).over(w).alias(n + side) for side, w in (("1", before), ("2", after)) for f, c, n in ((F.count, F.lit(1), "n"), (F.sum, units, "s"), (F.sum, units * units, "q"))],
+    running = daily_units(curated).select("ProductName", "day", F.sum(units).over(by_day).alias("s"), F.sum(units * units).over(by_day).alias("q"))
+    zero = F.lit(0).cast("decimal(26,0)")
+    until = lambda c, days: F.when(F.col("place") > days, F.lag(c, days).over(by_day)).otherwise(zero)
+    days = running.withColumn("place", F.row_number().over(by_day)).select(
+        "ProductName", "day", (F.col("place") == 1).alias("first"), (F.col("place") > SPAN).alias("after_span"),
+        until("s", 1).alias("s_before"), *[(until(c, 1) - until(c, SPAN + 1)).alias(c + "1") for c in "sq"],
+        *[(F.lead(c, SPAN - 1).over(by_day) - until(c, 1)).alias(c + "2") for c in "sq"],
+        F.max_by("s", "day").over(product).alias("total"), F.max("day").over(product).alias("last_day"),
     )
-    # Both sides of D² > 25 (v1 + v2) / SPAN, times SPAN³.
+    # Both sides of D² > 25 (v1 + v2) / SPAN, times SPAN³. Near the end there is no later window: s2 is NULL.
     whole = {c: F.col(c).cast("decimal(18,0)") for c in ("s1", "s2")}
     spread = SPAN * (F.col("q1") + F.col("q2")) - whole["s1"] * whole["s1"] - whole["s2"] * whole["s2"]
     moved = whole["s2"] - whole["s1"]
-    is_shift = (F.col("n1") == SPAN) & (F.col("n2") == SPAN) & (SPAN * (moved * moved) > 25 * spread)
+    is_shift = F.coalesce(F.col("after_span") & (SPAN * (moved * moved) > 25 * spread), F.lit(False))
     number = F.unix_date("day")
-    rank = F.when(is_shift, F.struct(F.abs(moved).alias("size"), (-number).alias("earlier")))
-    near = Window.partitionBy("ProductName").orderBy(number).rangeBetween(1 - SPAN, SPAN - 1)
-    ranked = sums.withColumn("rank", rank)
-    starts = ranked.withColumn("starts", F.coalesce(F.col("rank") == F.max("rank").over(near), F.lit(False)).cast("int"))
-    levels = starts.withColumn("level", F.sum("starts").over(by_day))
-    return levels.groupBy("ProductName", "level").agg(
-        F.min("day").alias("from_day"), F.max("day").alias("to_day"), (F.sum("units") / F.count("*")).alias("daily_units")
-    ).drop("level")
+    few = days.withColumn("rank", F.when(is_shift, F.struct(F.abs(moved).alias("size"), (-number).alias("earlier")))).where("first or rank is not null")
+    near = product.orderBy(number).rangeBetween(1 - SPAN, SPAN - 1)
+    starts = few.withColumn("greatest", F.max("rank").over(near)).where("first or rank = greatest")
+    to_day = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "last_day")
+    levels = starts.select("ProductName", F.col("day").alias("from_day"), to_day.alias("to_day"), (F.coalesce(F.lead("s_before").over(by_day), "total") - F.col("s_before")).alias("units"))
+    mean = F.col("units").cast("double") / (F.datediff("to_day", "from_day") + 1)
+    return levels.select("ProductName", "from_day", "to_day", mean.alias("daily_units"))
