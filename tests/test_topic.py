@@ -11,7 +11,7 @@ import pytest
 
 from orderlake.plans import topic
 from orderlake.schema import ORDER_COLUMNS
-from orderlake.streaming.ingest import IngestPaths, landed, latest_totals, read_topic_stream, run_ingest
+from orderlake.streaming.ingest import IngestPaths, landed, latest_totals, merge_ranges, read_topic_stream, run_ingest
 from orderlake.operators import topic_reports
 from tests.brute import split_quoted
 from tests.compare import same_rows
@@ -149,3 +149,13 @@ def test_interleaved_files_land_every_record_once(spark, scratch, odd_dir):
     keys = ["topic", "partition", "offset"]
     got = sorted(map(tuple, landed(spark, paths.messages).select(*keys).collect()))
     assert got == sorted({tuple(r[k] for k in keys) for r in table.select(keys).to_pylist()})
+
+
+def test_ranges_of_landed_offsets(spark, ingested, odd_messages):
+    ranges = spark.read.parquet(ingested.offsets + "/batch_id=0").collect()
+    held = {(r.topic, r.partition, o) for r in ranges for o in range(r.low, r.high + 1)}
+    assert held == {(r.topic, r.partition, r.offset) for r in odd_messages.itertuples()}
+    assert len(ranges) < len(held) / 10
+    rows = [("t", 0, 0, a, b) for a, b in [(5, 9), (1, 3), (4, 4), (20, 30), (21, 22), (32, 32)]] + [("t", 1, 0, 10, 10)]
+    merged = merge_ranges(spark.createDataFrame(rows, "topic string, partition int, block long, low long, high long"))
+    assert sorted(tuple(r)[1:] for r in merged.collect()) == [(0, 0, 1, 9), (0, 0, 20, 30), (0, 0, 32, 32), (1, 0, 10, 10)]
