@@ -1,31 +1,31 @@
-"""Appending newly arrived batches to the cleansed layer.
+"""Appending newly arrived batches to the published cleansed layer.
 
-Each batch is cleansed on its own (deduplication acts within the batch)
-and written to ``<layer>/batch_id=<id>``. A batch whose folder is already
-committed is skipped, so rerunning an append changes nothing; a batch that
-failed half-way is rewritten whole.
+Each batch is cleansed on its own (deduplication acts within the batch) and added to every
+destination that the layer is published to, without reading the batches before. The
+destinations record their batches, so a rerun changes nothing and a stopped append is completed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators.cleanse import cleanse
 from orderlake.schema import ORDER_COLUMNS
-from orderlake.sinks.batches import batch_path, committed_batch_ids, path_exists
+from orderlake.session import staged
+from orderlake.sinks.appends import append_dataset, has_batch
+from orderlake.sinks.publish import CLEANSED, Destinations
 
 
-def append_cleansed_batch(raw_batch: DataFrame, layer: str, batch_id: int) -> bool:
-    """Cleanse ``raw_batch`` and append it to the layer; False if already appended."""
-    spark = raw_batch.sparkSession
-    if path_exists(spark, batch_path(layer, batch_id) + "/_SUCCESS"):
+def append_cleansed_batch(raw_batch: DataFrame, dest: Destinations, batch: str) -> bool:
+    """Cleanse ``raw_batch`` and append it to the published layer; False if it was there already."""
+    if has_batch(raw_batch.sparkSession, CLEANSED, dest, batch):
         return False
-    cleanse(raw_batch).write.mode("overwrite").parquet(batch_path(layer, batch_id))
+    append_dataset(staged(cleanse(raw_batch.select(*ORDER_COLUMNS))), CLEANSED, dest, batch)
     return True
 
 
-def read_cleansed_layer(spark: SparkSession, layer: str) -> DataFrame:
-    """Every committed batch of the layer, in the cleansed columns."""
-    ids = committed_batch_ids(spark, layer)
-    paths = [batch_path(layer, i) for i in ids]
-    return spark.read.option("basePath", layer).parquet(*paths).select(*ORDER_COLUMNS)
+def read_cleansed_layer(spark: SparkSession, dest: Destinations) -> DataFrame:
+    """The published cleansed layer, by its catalog table."""
+    kinds = {"OrderQuantity": "int", "SalesAmount": "double"}
+    return spark.table(dest.table(CLEANSED)).select(*[F.col(c).cast(kinds.get(c, "string")).alias(c) for c in ORDER_COLUMNS])

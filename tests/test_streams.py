@@ -7,8 +7,11 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from orderlake.plans.incremental import append_cleansed_batch, read_cleansed_layer
+from orderlake.plans.layers import build_cleansed
 from orderlake.operators.cleanse import cleanse
 from orderlake.schema import ORDER_COLUMNS
+from orderlake.sinks.publish import Destinations
+from orderlake.sinks.writers import Warehouse, read_csv_folder
 from orderlake.sources.exports import read_order_exports
 from orderlake.sources.tables import read_order_lines
 from orderlake.streaming.landing import land_available_files
@@ -68,10 +71,14 @@ def test_file_landing_each_file_once(spark, odd_dir, scratch):
 def test_incremental_append_is_idempotent(spark, small_dir, scratch):
     raw = read_order_lines(spark, small_dir)
     late = F.coalesce(F.btrim("OrderNumber").endswith("7"), F.lit(False))
-    layer = os.path.join(scratch, "cleansed")
-    assert append_cleansed_batch(raw.where(~late), layer, 1)
-    assert append_cleansed_batch(raw.where(late), layer, 2)
-    assert not append_cleansed_batch(raw.where(late), layer, 2)
+    spark.sql("CREATE DATABASE IF NOT EXISTS appended")
+    dest = Destinations(f"{scratch}/folders", "appended", f"{scratch}/tables", Warehouse("parquet", path_root=f"{scratch}/warehouse"))
+    build_cleansed(raw.where(~late), dest)
+    assert append_cleansed_batch(raw.where(late), dest, "second")
+    assert not append_cleansed_batch(raw.where(late), dest, "second")
     expected = cleanse(raw.where(~late)).unionByName(cleanse(raw.where(late)))
-    ok, why = same_rows(read_cleansed_layer(spark, layer).collect(), expected.collect())
+    ok, why = same_rows(read_cleansed_layer(spark, dest).collect(), expected.collect())
     assert ok, why
+    for count in (read_csv_folder(spark, f"{scratch}/folders/cleansed").count(), spark.read.parquet(f"{scratch}/warehouse/cleansed_order_details").count()):
+        assert count == expected.count()
+    spark.sql("DROP DATABASE appended CASCADE")
