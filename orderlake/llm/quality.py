@@ -22,10 +22,9 @@ from pyspark.sql import types as T
 from orderlake.llm.batches import bound_batches, text_function
 from orderlake.llm.near_duplicates import distinct_shingles, shingle_hashes
 from orderlake.llm.words import AS_IS, NOT_SPACE, TextSlice, find, split_words, sums, text_slices
+from orderlake.session import staged
 
 COMMON_WORDS = 50
-#: A word below this share of a batch's words isn't counted there: it is no common word.
-LEAST_SHARE = 1 / 5000
 #: Texts of fewer words are not judged by their histograms.
 MIN_WORDS = 50
 FARTHEST = 0.45
@@ -67,12 +66,10 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 kinds += _kinds(piece).sum(0)
                 hashes.append(split_words(piece).hashes)
             words, counts = np.unique(np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), return_counts=True)
-            often = counts >= LEAST_SHARE * counts.sum()
-            words, counts = words[often].view(np.int64), counts[often]
-            none = [None] * len(words)
+            rows = np.arange(7 + len(words))
             yield pa.RecordBatch.from_pydict({
-                "lang": [lang] * (7 + len(words)), "kind": pa.array([*range(7), *none], pa.int32()),
-                "word": pa.array([*[None] * 7, *words.tolist()], pa.int64()), "count": pa.array([*kinds.tolist(), *counts.tolist()], pa.int64()),
+                "lang": pa.array([lang], pa.string()).take(pa.array(np.zeros(len(rows), np.int64))), "kind": pa.array(rows.astype(np.int32), mask=rows >= 7),
+                "word": pa.array(np.concatenate([np.zeros(7, np.int64), words.view(np.int64)]), mask=rows < 7), "count": pa.array(np.concatenate([kinds, counts])),
             })
 
 
@@ -80,9 +77,11 @@ def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     """The histograms of each language over all of its texts. Rows without text or language are left out."""
     bound_batches()
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counts = rows.mapInArrow(_count_batches, "lang string, kind int, word long, count long").groupBy("lang", "kind", "word").agg(F.sum("count").alias("count"))
-    place = F.row_number().over(Window.partitionBy("lang", F.col("kind").isNull()).orderBy(F.desc("count"), "word"))
-    found = counts.withColumn("place", place).where(F.col("kind").isNotNull() | (F.col("place") <= COMMON_WORDS)).toArrow()
+    counts = staged(rows.mapInArrow(_count_batches, "lang string, kind int, word long, count long").groupBy("lang", "kind", "word").agg(F.sum("count").alias("count")))
+    # With only the place to filter by, each task keeps its own first words before any are sent on.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = counts.where("kind is null").withColumn("place", place).where(F.col("place") <= COMMON_WORDS).drop("place")
+    found = counts.where("kind is not null").union(common).toArrow()
     languages, kinds, words, shares = sorted(set(found["lang"].to_pylist())), [], [], []
     for name in languages:
         own = found.filter(pc.equal(found["lang"], name))

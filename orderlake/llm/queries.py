@@ -73,8 +73,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document; one in four labelled documents is held out from training."""
     docs = read_table(spark, folder, "documents")
-    seen = docs.where(~held_out(F.col("doc_id")))
-    model = toxicity.learn_toxicity(seen, read_table(spark, folder, "labels"), language.learn_languages(seen))
+    seen, labels = (table.where(~held_out(F.col("doc_id"))) for table in (docs, read_table(spark, folder, "labels")))
+    model = toxicity.learn_toxicity(seen, labels, language.learn_languages(seen))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity_of(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
