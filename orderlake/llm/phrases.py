@@ -31,7 +31,7 @@ SAMPLE_TEXTS = 5000
 LONGEST = 4
 #: The table of proposed phrases has 64 bits in each of so many cells (8 MB).
 CELLS = 1 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 UNDETERMINED = "und"
 
 _BYTE = np.arange(256)
