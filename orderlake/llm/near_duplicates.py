@@ -1,9 +1,12 @@
-"""Near-duplicate documents by min-hashing.
+"""Near-duplicate documents by ProbMinHash.
 
 Every text becomes its set of distinct five-word shingles. A shingle is a Poisson
 process whose arrivals fall into random slots; a slot keeps the shingle that arrives
 first, and a text is done once the next arrival of every shingle comes after its
-fullest slots. The share of equal slots estimates the Jaccard similarity of two sets.
+fullest slots. Shingles of long words say more about a text than those of "of" and "the",
+so they arrive up to a quarter faster. The share of equal slots estimates the probability
+Jaccard similarity of two weighted sets; it is at least 0.76 for sets that have 0.8 of
+their shingles in common, whatever the weights.
 
 Four slots make a band, and texts that share a band can be near-duplicates. Each first
 meets its bucket's most central members, those that share the largest buckets over all
@@ -34,7 +37,9 @@ SLOTS = BANDS * BAND_SLOTS
 #: Texts of a bucket that all its members are compared with first.
 CENTRES = 8
 #: A pair this far below the wanted similarity by its slots isn't verified; a link has a chance below 1 in 10**8 of that.
-SLACK = 0.3
+SLACK = 0.34
+#: How much faster than the slowest the shingles of the longest words arrive, and the bytes a shingle then has.
+FASTER, LONG_SHINGLE = 0.25, 45
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _TAG = np.uint64(0xFFFFFFFF)
@@ -57,6 +62,15 @@ def shingle_hashes(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return total, first
 
 
+def with_weights(hashes: np.ndarray, first: np.ndarray, words: Words, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """The shingles' hashes with their weight, 0 to 15 by the length of their words, as the first four bits."""
+    sizes = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    start = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], np.diff(first))
+    stop = np.minimum(start + width, np.repeat(words.first[1:], np.diff(first)))
+    weight = np.minimum((sizes[stop] - sizes[start]) * 15 // LONG_SHINGLE, 15).astype(np.uint64)
+    return (hashes >> np.uint64(4)) | (weight << np.uint64(60))
+
+
 def distinct_shingles(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, shingle, occurrences) of each text's distinct shingles, by text."""
     texts = len(first) - 1
@@ -68,19 +82,23 @@ def distinct_shingles(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray
 
 
 def first_arrivals(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray:
-    """Slots of each text: the 32-bit tag of the shingle that arrives first."""
+    """Slots of each text: the 32-bit tag of the shingle that arrives first.
+
+    ``shingle`` has 48 bits, of which the first four are its weight.
+    """
+    rate = 1 + FASTER / 15 * (shingle >> np.uint64(44)).astype(np.float64)
     state = mix(shingle)
     tag = state & _TAG
     time = np.zeros(len(text))
     best = np.full(texts * SLOTS, np.uint64(2**64 - 1))
     while len(text):
         state = mix(state + _STEP)
-        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
+        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / rate
         slot = (mix(state ^ _STEP) % np.uint64(SLOTS)).astype(np.int64)
         arrival = (time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | tag
         np.minimum.at(best, text * SLOTS + slot, arrival)
         more = arrival < best.reshape(texts, SLOTS).max(1)[text]
-        text, state, tag, time = text[more], state[more], tag[more], time[more]
+        text, state, tag, time, rate = text[more], state[more], tag[more], time[more], rate[more]
     return (best & _TAG).astype(np.uint32).reshape(texts, SLOTS)
 
 
@@ -96,7 +114,7 @@ def sketch(texts: pa.Array) -> pa.Array:
     for piece in text_slices(texts):
         words = split_words(piece)
         hashes, first = shingle_hashes(words)
-        text, shingle, _ = distinct_shingles(hashes, first)
+        text, shingle, _ = distinct_shingles(with_weights(hashes, first, words), first)
         n = len(first) - 1
         slots = first_arrivals(text, shingle, n)
         some = np.diff(first) > 0
@@ -195,7 +213,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     of a class share. Two texts are linked if at least ``similarity`` of their
     distinct five-word shingles, in lower case and without punctuation, are
     common to both; a class holds all texts that links connect. A link of 0.8 shares
-    no band, and is missed, with a chance of 3 in 100,000.
+    no band, and is missed, with a chance of 3 in 10,000 at most.
     Texts without a word, and nulls, are in no class. Repeated rows count once.
     """
     ensure_checkpoint_dir(docs.sparkSession)
