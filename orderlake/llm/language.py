@@ -30,6 +30,8 @@ LONGEST_RUN = 5
 #: Log factor of each step back, and a smoothing count.
 STEP_BACK, SMOOTH = -0.7, 0.5
 UNDETERMINED = "und"
+#: Words that count as known in every text when languages not learned are told from others.
+GIVEN_WORDS = 2
 
 
 class Model(NamedTuple):
@@ -185,3 +187,40 @@ def language_of(model: Model):
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang", "score"])
 
     return judge
+
+
+def known_share(model: Model):
+    """A column function: the share of a text's words that the model knows in any language.
+
+    Texts in a language it has not learned have few. A few more words count as known, so
+    very short texts don't fail for a rare word. 0 where a text has no letter.
+    """
+
+    @text_function(T.DoubleType())
+    def share(texts: pa.Array) -> pa.Array:
+        shares = [np.zeros(0)]
+        for piece in text_slices(texts):
+            words = letter_words(_texts(piece))
+            known = sums((find(model.words[0], run_hashes(words.points, words.lengths)) >= 0).astype(np.int64), words.first)
+            count = np.diff(words.first)
+            shares.append(np.where(count > 0, (known + GIVEN_WORDS) / (count + GIVEN_WORDS), 0.0))
+        return pa.array(np.concatenate(shares))
+
+    return share
+
+
+def in_learned_languages(docs: DataFrame, text: str = "text", lang: str = "lang", certain: float = 0.5, least: float = 0.45) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages that its labelled rows have.
+
+    The likeliest language must have a probability of ``certain`` among those learned, and
+    the text ``least`` times as many known words as that language's labelled texts have on
+    average. Rows without a text or a letter in it go; without any labelled text all go.
+    """
+    model = learn_languages(docs, text, lang)
+    if not model.languages:
+        return docs.where("false")
+    labelled = docs.select(F.col(lang).alias("lang"), known_share(model)(text).alias("share")).where("lang is not null and share > 0")
+    usual = labelled.groupBy("lang").agg(F.avg("share").alias("share")).collect()
+    needed = F.create_map(*[F.lit(x) for r in usual for x in (r["lang"], least * r["share"])])
+    found = language_of(model)(text)
+    return docs.where((found["score"] >= certain) & (known_share(model)(text) >= needed[found["lang"]]))

@@ -83,7 +83,7 @@ def _share_in_place(words: Column, places: Column, license: License) -> Column:
 
 
 def find_licenses(docs: DataFrame, text: str = "text", licenses: tuple[License, ...] = LICENSES, out: str = "license") -> DataFrame:
-    """``docs`` with a struct column ``out`` of what licences each text names.
+    """``docs`` with a struct column ``out``, in place of any of this name, of what licences each text names.
 
     It has n_words; n_family, first_word and last_word: the number of places where a
     licence family's phrase begins, and the first and last of them (words from 0; null
@@ -95,15 +95,16 @@ def find_licenses(docs: DataFrame, text: str = "text", licenses: tuple[License,
     rarest = sorted({min(x.phrase.split(), key=lambda w: texts[w]) for x in licenses})
     words = F.col("_words")
     some = F.arrays_overlap(words, F.array(*map(F.lit, rarest)))
-    found = docs.withColumn("_words", text_words(text)).withColumn(
+    given = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    found = docs.toDF(*given.values()).withColumn("_words", text_words(given[text])).withColumn(
         "_places", F.when(some, F.array(*[_places(words, x.phrase.split(), texts) for x in licenses]))
     )
     places = [F.get("_places", F.lit(i)) for i in range(len(licenses))]
     family = F.flatten(F.slice("_places", 1, sum(x.family for x in licenses)))
     names = lambda only: F.array_sort(F.array_compact(F.array(*[F.when(F.size(p) > 0, x.label) for p, x in zip(places, licenses) if x.family or not only])))
-    return found.withColumn(out, F.struct(
+    return found.select(*[F.col(n).alias(c) for c, n in given.items() if c != out], F.struct(
         F.size(words).cast("long").alias("n_words"), F.coalesce(F.size(F.when(some, family)), F.lit(0)).cast("long").alias("n_family"),
         F.array_min(family).cast("long").alias("first_word"), F.array_max(family).cast("long").alias("last_word"),
         names(True).alias("families"), names(False).alias("labels"),
         F.when(F.col("_places").isNull(), 0.0).otherwise(F.greatest(*[_share_in_place(words, p, x) for p, x in zip(places, licenses)])).alias("score"),
-    )).drop("_words", "_places")
+    ).alias(out))

@@ -158,7 +158,7 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex | None = None, doc_id: s
 
     Lines count as equal without the white space at their ends and in either case;
     those of fewer than ten characters stay. The columns ``lines_before`` and
-    ``lines_dropped`` are added. A null text becomes empty. Without ``index``,
+    ``lines_dropped`` are added, in place of any of these names. A null text becomes empty. Without ``index``,
     that of ``docs`` is built; documents should be in the index before they are cleaned.
     """
     if index is None:
@@ -176,7 +176,7 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex | None = None, doc_id: s
     rows = rows.withColumn("cleaned", without_lines(names[text], "gone"))
     whole = F.coalesce(F.col(names[text]), F.lit(""))
     return rows.select(
-        *[F.coalesce("cleaned.text", whole).alias(c) if c == text else F.col(n).alias(c) for c, n in names.items()],
+        *[F.coalesce("cleaned.text", whole).alias(c) if c == text else F.col(n).alias(c) for c, n in names.items() if c not in ("lines_before", "lines_dropped")],
         F.size(F.split(whole, "\n", -1)).cast("long").alias("lines_before"),
         F.coalesce("cleaned.dropped", F.lit(0)).cast("long").alias("lines_dropped"),
     )
