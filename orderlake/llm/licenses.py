@@ -102,9 +102,10 @@ def find_licenses(docs: DataFrame, text: str = "text", licenses: tuple[License,
     places = [F.get("_places", F.lit(i)) for i in range(len(licenses))]
     family = F.flatten(F.slice("_places", 1, sum(x.family for x in licenses)))
     names = lambda only: F.array_sort(F.array_compact(F.array(*[F.when(F.size(p) > 0, x.label) for p, x in zip(places, licenses) if x.family or not only])))
-    return found.select(*[F.col(n).alias(c) for c, n in given.items() if c != out], F.struct(
+    found = found.withColumn("_license", F.struct(
         F.size(words).cast("long").alias("n_words"), F.coalesce(F.size(F.when(some, family)), F.lit(0)).cast("long").alias("n_family"),
         F.array_min(family).cast("long").alias("first_word"), F.array_max(family).cast("long").alias("last_word"),
         names(True).alias("families"), names(False).alias("labels"),
         F.when(F.col("_places").isNull(), 0.0).otherwise(F.greatest(*[_share_in_place(words, p, x) for p, x in zip(places, licenses)])).alias("score"),
-    ).alias(out))
+    ))
+    return found.select(*[F.col(n).alias(c) for c, n in given.items() if c != out], F.col("_license").alias(out))
