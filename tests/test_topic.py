@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlake.plans import topic
-from orderlake.schema import ORDER_COLUMNS
+from orderlake.schema import ORDER_COLUMNS, ORDER_TEXT_SCHEMA, TOPIC_SCHEMA
 from orderlake.streaming.ingest import IngestPaths, landed, latest_totals, merge_ranges, read_topic_stream, run_ingest
 from orderlake.operators import topic_reports
 from tests.brute import split_quoted
@@ -159,3 +159,25 @@ def test_ranges_of_landed_offsets(spark, ingested, odd_messages):
     rows = [("t", 0, 0, a, b) for a, b in [(5, 9), (1, 3), (4, 4), (20, 30), (21, 22), (32, 32)]] + [("t", 1, 0, 10, 10)]
     merged = merge_ranges(spark.createDataFrame(rows, "topic string, partition int, block long, low long, high long"))
     assert sorted(tuple(r)[1:] for r in merged.collect()) == [(0, 0, 1, 9), (0, 0, 20, 30), (0, 0, 32, 32), (1, 0, 10, 10)]
+
+
+@pytest.fixture(scope="module")
+def topic_in_parts(spark, tmp_path_factory):
+    """Made-up tables, with the topic as a folder of part files: a line, an invalid message two hours older, and the line's replay."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    line = ["SO1", "Made-up Lamp", "Lights", "1/2/2020", "01-03-2020", "1-3-2020", "2", "5.0", "10.0", "0", "1.0", "0.5"]
+    at = datetime.datetime(2024, 1, 1, 12, tzinfo=datetime.timezone.utc)
+    sent = ("made-up", 0, 0, at, 0, None, bytearray(json.dumps(line).encode()))
+    older = ("made-up", 0, 1, at - datetime.timedelta(hours=2), 0, None, bytearray(b"no JSON"))
+    for part in ([sent, older], [sent]):
+        spark.createDataFrame(part, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+    spark.createDataFrame([tuple(line)], ORDER_TEXT_SCHEMA).write.parquet(f"{folder}/order_lines.parquet")
+    spark.createDataFrame([], "line_id long, file_name string, line_no long, line string").write.parquet(f"{folder}/feed_lines.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job, rows", [
+    (topic.topic_daily_net_sales, 1),
+])
+def test_topic_in_part_files(spark, topic_in_parts, job, rows):
+    assert job(spark, topic_in_parts).count() == rows
