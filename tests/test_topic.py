@@ -183,6 +183,7 @@ def topic_in_parts(spark, tmp_path_factory):
     (topic.topic_ingest_order_lines, 1),
     (topic.topic_late_message_report, 1),
     (topic.topic_price_audit, 1),
+    (topic.topic_replay_dedup, 2),
 ])
 def test_topic_in_part_files(spark, topic_in_parts, job, rows):
     assert job(spark, topic_in_parts).count() == rows
