@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from orderlake.plans import topic
+from orderlake.plans import feeds, topic
 from orderlake.schema import ORDER_COLUMNS, ORDER_TEXT_SCHEMA, TOPIC_SCHEMA
 from orderlake.streaming.ingest import IngestPaths, landed, latest_totals, merge_ranges, read_topic_stream, run_ingest
 from orderlake.operators import topic_reports
@@ -184,6 +184,7 @@ def topic_in_parts(spark, tmp_path_factory):
     (topic.topic_late_message_report, 1),
     (topic.topic_price_audit, 1),
     (topic.topic_replay_dedup, 2),
+    (feeds.raw_layer_all_feeds, 2),
 ])
 def test_topic_in_part_files(spark, topic_in_parts, job, rows):
     assert job(spark, topic_in_parts).count() == rows
