@@ -12,7 +12,7 @@ from orderlake.plans.reconcile import reconcile
 from orderlake.plans.reports import curated_from
 from orderlake.schema import NET, ORDER_TEXT_SCHEMA
 from orderlake.sinks.publish import Destinations
-from orderlake.sinks.writers import CSV_OPTIONS, Warehouse, read_csv_folder
+from orderlake.sinks.writers import CSV_OPTIONS, Warehouse, read_csv_folder, write_csv_folder
 from tests.compare import same_rows
 from tests.test_layers import EDGE_ROWS
 
@@ -73,3 +73,15 @@ def test_facts_without_their_dimension_are_refused(spark, odd_dir, dest):
         broken = star.StarSchema(**{**vars(schema), part: table.where(F.col(table.columns[0]) != table.first()[0])})
         with pytest.raises(star.MissingKeys):
             star.check_references(broken)
+
+
+def _bytes(folder):
+    return sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.startswith("part-"))
+
+
+def test_layers_are_published_compressed(spark, scratch):
+    lines = spark.range(5000).selectExpr("concat('SO', id) as OrderNumber", "' Made-up, Lamp ' as ProductName", "'Lights' as Category")
+    write_csv_folder(lines, f"{scratch}/out")
+    assert _bytes(f"{scratch}/out") < 5000 * len("SO1000, Made-up, Lamp ,Lights") / 3
+    ok, why = same_rows(read_csv_folder(spark, f"{scratch}/out").collect(), lines.collect())
+    assert ok, why
