@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.reconcile import compare_counts, row_counts
+from orderlake.operators.reconcile import bucket_sums, compare_counts, differing_buckets, row_counts
 from orderlake.plans.layers import FlowResult, run_flow
 from orderlake.session import staged
 from orderlake.sinks.publish import CATEGORY, CLEANSED, CURATED, PRODUCTS, RAW, Dataset, Destinations
@@ -33,18 +33,25 @@ def reconcile(spark: SparkSession, flow: FlowResult, dest: Destinations) -> Data
     """For each dataset and destination: the rows there, those missing and those in excess.
 
     Repeated rows count one by one. A destination that can't be read has no rows, so all are missing;
-    the others are still compared. Counts of distinct rows are stored once for each dataset and destination.
+    the others are still compared. Only where the sums over a bucket of rows differ are single rows compared.
     """
     layers = {RAW: flow.raw, CLEANSED: flow.cleansed, CURATED: flow.curated, CATEGORY: flow.top_products, PRODUCTS: flow.top_product_categories}
     reports = []
     for ds, layer in layers.items():
-        demanded = staged(row_counts(layer))
+        demanded = staged(bucket_sums(layer))
         for kind, read in _readers(spark, ds, dest).items():
             try:
-                found = staged(row_counts(read(), like=layer))
+                copy = read()
+                found = staged(bucket_sums(copy, like=layer))
             except (PySparkException, Py4JJavaError):
-                found = demanded.limit(0)
-            reports.append(compare_counts(demanded, found).select(F.lit(ds.table).alias("dataset"), F.lit(kind).alias("destination"), "rows", "missing", "extra"))
+                copy, found = layer.limit(0), demanded.limit(0)
+            buckets = differing_buckets(demanded, found)
+            counts = found.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"))
+            if buckets:
+                counts = counts.crossJoin(staged(compare_counts(row_counts(layer, buckets), row_counts(copy, buckets, like=layer))))
+            else:
+                counts = counts.select("rows", F.lit(0).cast("bigint").alias("missing"), F.lit(0).cast("bigint").alias("extra"))
+            reports.append(counts.select(F.lit(ds.table).alias("dataset"), F.lit(kind).alias("destination"), "rows", "missing", "extra"))
     return reduce(DataFrame.union, reports)
 
 

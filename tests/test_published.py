@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.analytics import with_days
+from orderlake.operators.reconcile import BUCKETS, bucket_sums, differing_buckets
 from orderlake.plans import star
 from orderlake.plans.layers import run_flow
 from orderlake.plans.reconcile import reconcile
@@ -75,6 +76,15 @@ def test_facts_without_their_dimension_are_refused(spark, odd_dir, dest):
             star.check_references(broken)
 
 
+def test_equal_copies_are_told_without_their_rows(spark):
+    rows = spark.range(20_000).selectExpr("cast(id % 15000 as string) as name", "id % 15000 as n")
+    sums = bucket_sums(rows)
+    assert sums.count() <= BUCKETS
+    assert differing_buckets(sums, bucket_sums(rows.repartition(3, "n").select("n", "name"))) == []
+    once_more = rows.where("n <> 7").union(rows.where("n = 8"))
+    assert len(differing_buckets(sums, bucket_sums(once_more))) == 2
+
+
 def _bytes(folder):
     return sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.startswith("part-"))
 
