@@ -14,20 +14,20 @@ from orderlake.sinks.indexed import write_indexed_csv
 from orderlake.sources.tables import read_feed_lines, read_numbered_order_lines, read_order_lines
 
 
-def expand_and_export(numbered: DataFrame, path: str, generations: int = 2, index: str = "row_index") -> DataFrame:
+def expand_and_export(numbered: DataFrame, path: str, generations: int = 2, index: str = "row_index", compress: bool = False) -> DataFrame:
     """Expand order lines and write them to ``path`` as CSV with the column ``index`` in front.
 
     A line has the same index in every generation, so the index restarts in each.
     """
     expanded = _expand.expand_orders(numbered, generations, keep=(index,))
-    write_indexed_csv(expanded, path, index)
+    write_indexed_csv(expanded, path, index, compress)
     return expanded
 
 
 def expand_orders(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Three generations of the export table, exported as CSV with each line's place in the table."""
     path = path or f"{output_root(spark)}/folders/expanded_orders"
-    return expand_and_export(read_numbered_order_lines(spark, source_dir), path).drop("row_index")
+    return expand_and_export(read_numbered_order_lines(spark, source_dir), path, compress=True).drop("row_index")
 
 
 def expand_order_files(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def expand_order_files(spark: SparkSession, source_dir: str, path: str | None =
     path = path or f"{output_root(spark)}/folders/expanded_order_files"
     lines = order_lines_of_feed(read_feed_lines(spark, source_dir))
     place = [F.col("file_name"), F.col("line_no"), F.col("line_id")]
-    return expand_and_export(indexed_in_order(lines, place, "row_index"), path)
+    return expand_and_export(indexed_in_order(lines, place, "row_index"), path, compress=True)
 
 
 def expand_orders_n_generations(spark: SparkSession, source_dir: str, generations: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from orderlake.operators.scans import ordered_scan
-from orderlake.plans.expansion import expand_and_export
+from orderlake.plans.expansion import expand_and_export, expand_orders
 from orderlake.schema import ORDER_COLUMNS, ORDER_TEXT_SCHEMA
 from orderlake.sources.tables import read_numbered_order_lines
 
@@ -52,6 +52,14 @@ def test_expansion_is_indexed_in_input_order(spark, scratch):
         assert names[:200] == sorted(names[:200]) and names[200:] == sorted(names[200:])
 
 
+def test_exported_expansion_is_compressed(spark, scratch):
+    rows = [tuple("SO1" if c == "OrderNumber" else None for c in ORDER_COLUMNS) for _ in range(50)]
+    spark.createDataFrame(rows, ORDER_TEXT_SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, "order_lines.parquet"))
+    expand_orders(spark, scratch, os.path.join(scratch, "out"))
+    data = pd.concat([pd.read_csv(f) for f in glob.glob(os.path.join(scratch, "out", "part-*.csv.gz"))])
+    assert sorted(data.iloc[:, 0]) == sorted(3 * list(range(50)))
+
+
 def test_row_index(spark):
     from orderlake.operators.scans import indexed_in_order
 
