@@ -13,7 +13,7 @@ from orderlake.plans.reconcile import reconcile
 from orderlake.plans.reports import curated_from
 from orderlake.schema import NET, ORDER_TEXT_SCHEMA
 from orderlake.sinks.publish import Destinations
-from orderlake.sinks.writers import CSV_OPTIONS, Warehouse, read_csv_folder, write_csv_folder
+from orderlake.sinks.writers import CSV_OPTIONS, Warehouse, read_csv_folder, write_catalog_table, write_csv_folder
 from tests.compare import same_rows
 from tests.test_layers import EDGE_ROWS
 
@@ -95,3 +95,11 @@ def test_layers_are_published_compressed(spark, scratch):
     assert _bytes(f"{scratch}/out") < 5000 * len("SO1000, Made-up, Lamp ,Lights") / 3
     ok, why = same_rows(read_csv_folder(spark, f"{scratch}/out").collect(), lines.collect())
     assert ok, why
+
+
+def test_catalog_tables_are_compressed(spark, dest):
+    lines = spark.range(5000).selectExpr("concat('SO', id) as OrderNumber", "' Made-up, Lamp ' as ProductName", "'Lights' as Category")
+    write_catalog_table(lines, "published.lines", path=f"{dest.table_root}/lines")
+    assert _bytes(f"{dest.table_root}/lines") < 5000 * len("SO1000, Made-up, Lamp ,Lights") / 3
+    ok, why = same_rows(spark.table("published.lines").collect(), lines.collect())
+    assert ok, why
