@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators import communities, demand, prices, typos
 from orderlake.plans.reports import curated_from
 from orderlake.operators.analytics import order_day
+from orderlake.operators.segments import product_segments
+from orderlake.schema import NET
 from orderlake.functions.numbers import decimal_number
 from tests.compare import same_rows
 
@@ -141,3 +144,14 @@ def test_communities(spark):
     ok, why = same_rows(found, plain_communities(rows))
     assert ok, why
     assert {frozenset(r.ProductName for r in found if r.community == k + "0") for k in "abcd"} == {frozenset(k) for k in kinds}
+
+
+def test_segments_read_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    name = F.udf(lambda n: read.add(1) or f"p{n}", "string").asNondeterministic()
+    lines = spark.range(60).select(
+        name(F.col("id") % 12).alias("ProductName"), F.format_string("%02d/15/2021", F.col("id") % 12 + 1).alias("Orderdate"),
+        (F.col("id") + 1).cast("string").alias("UnitPrice"), F.col("id").cast("double").alias(NET),
+    )
+    assert product_segments(lines).count() == 12
+    assert read.value == 60
