@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.analytics import with_days
 from orderlake.plans.reports import curated_from
 from orderlake.schema import NET
+from orderlake.session import staged
 from orderlake.sinks.publish import Dataset, Destinations, publish
 
 PRODUCT_DIMENSION = Dataset("dim_product", "dim_product", "dim_product")
@@ -17,6 +18,8 @@ DATE_DIMENSION = Dataset("dim_date", "dim_date", "dim_date")
 SALES_FACTS = Dataset("fact_sales", "fact_sales", "fact_sales")
 
 DAYS = ("order_day", "due_day", "ship_day")
+#: Columns of the curated layer that the schema is made of.
+USED = ("ProductName", "Category", "OrderNumber", "Orderdate", "Duedate", "Shipdate", "OrderQuantity", "SalesAmount", NET)
 
 
 @dataclass
@@ -74,7 +77,11 @@ def check_references(star: StarSchema) -> None:
 
 
 def publish_star_schema(curated: DataFrame, dest: Destinations) -> StarSchema:
-    """Writes both dimensions and the fact table to every destination and checks the facts' keys."""
+    """Writes both dimensions and the fact table to every destination and checks the facts' keys.
+
+    The curated rows are stored first, so that they are cleansed once for all three tables.
+    """
+    curated = staged(curated.select(*USED))
     products, _ = publish(product_dimension(curated), PRODUCT_DIMENSION, dest)
     dates, _ = publish(date_dimension(curated), DATE_DIMENSION, dest)
     facts, _ = publish(sales_facts(curated, products), SALES_FACTS, dest)

@@ -67,6 +67,19 @@ def test_star_schema_keeps_every_fact(spark, odd_dir, dest):
     assert spark.table("published.fact_sales").count() == len(expected)
 
 
+def test_star_schema_makes_each_curated_row_once(spark, odd_dir, dest):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        made.add(1)
+        return name
+
+    curated = curated_from(spark, odd_dir)
+    star.publish_star_schema(curated.withColumn("ProductName", counted("ProductName")), dest)
+    assert made.value == curated.count()
+
+
 def test_facts_without_their_dimension_are_refused(spark, odd_dir, dest):
     schema = star.publish_star_schema(curated_from(spark, odd_dir).limit(50), dest)
     for part in ("products", "dates"):
