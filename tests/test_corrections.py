@@ -5,10 +5,12 @@ import os
 
 import pytest
 
+from orderlake.functions.text import clean_text
 from orderlake.operators.cleanse import cleanse
 from orderlake.operators.curate import derive_net_sales
 from orderlake.plans import corrections as C
 from orderlake.schema import ORDER_COLUMNS
+from orderlake.sinks.blocks import dealt_to_blocks
 from orderlake.sinks.publish import Destinations
 from orderlake.sinks.writers import Warehouse, from_written, read_csv_folder
 from orderlake.sources.exports import parse_export_lines
@@ -84,3 +86,13 @@ def test_no_corrections_change_nothing(spark, odd_dir, scratch, dest):
     none = parse_export_lines(read_table(spark, odd_dir, "correction_lines").select("file_name", "line").where("false"), "\t")
     assert C.merge_corrections(none, store, dest) == 0
     assert C.corrected_layer(spark, store).count() == derive_net_sales(cleanse(raw)).count()
+
+
+def test_lines_dealt_to_blocks_are_cleansed_without_another_shuffle(spark):
+    rest = ["1"] * 9
+    rows = [(None, "Bell", "", *rest), (" ", " Bell", None, *rest), ("SO1", "Bell", " ", *rest), ("SO1 ", "Bell", None, *rest), ("SO2", None, None, *rest)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ORDER_COLUMNS))
+    lines = cleanse(dealt_to_blocks(raw, clean_text("OrderNumber"), 8))
+    assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    ok, why = same_rows(lines.select(*ORDER_COLUMNS).collect(), cleanse(raw).collect())
+    assert ok and lines.count() == 3, why
