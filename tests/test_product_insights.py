@@ -155,3 +155,10 @@ def test_segments_read_the_lines_once(spark):
     )
     assert product_segments(lines).count() == 12
     assert read.value == 60
+
+
+def test_alike_names_read_the_lines_once(spark, tmp_path):
+    spark.createDataFrame([("Bell",), ("Bells",), ("Bell",)], "ProductName string").write.parquet(f"{tmp_path}/lines")
+    found = typos.alike_names(spark.read.parquet(f"{tmp_path}/lines"))
+    assert not any(f"{tmp_path}/lines" in path for path in found.inputFiles())
+    assert [tuple(r) for r in found.collect()] == [("Bell", "Bells", 1, 2, 1)]
